@@ -61,7 +61,7 @@ def sentinel_to_zero(c: str | Column, sentinel: int = 999) -> Column:
 
 def wrap_byte(c: str | Column) -> Column:
     """Truncate toward zero, then wrap into 0..255 as an unsigned byte does."""
-    return F.pmod(F.try_cast(_col(c), "long"), F.lit(256)).cast("int")
+    return F.pmod(_col(c).try_cast("long"), F.lit(256)).cast("int")
 
 
 def month_number(c: str | Column) -> Column:
