@@ -118,3 +118,41 @@ def stratified_folds(df: DataFrame, key: str = "contact_id", label: str = "y", k
     n = df.count() if n_rows is None else n_rows
     ranked = hash_rank(df, key, seed, "fold", n, partition_cols=[label], name="_fold_rank")
     return ranked.withColumn("fold", (F.col("_fold_rank") % k).cast("int")).drop("_fold_rank")
+
+
+def running_totals(df: DataFrame, order_col: str, value_cols: list[str], descending: bool = False,
+                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``cum_<v>``: the inclusive running sum of each value column along ``order_col``.
+
+    ``order_col`` must be unique (one row per value, as after a group-by).
+    Buckets are quantile ranges of ``order_col``; each bucket's offset comes
+    from a window over the per-bucket sums, and the running sum inside a
+    bucket from a window partitioned by bucket.
+    """
+    n = df.count()
+    buckets = max(1, math.ceil(n / rows_per_bucket))
+    edges = []
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        edges = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * buckets))))
+    splits = sorted(set([-math.inf] + [float(e) for e in edges] + [math.inf]))
+    if len(splits) < 3:
+        b = df.withColumn("_rb", F.lit(0))
+    else:
+        keyed = df.withColumn("_key_d", F.col(order_col).cast("double"))
+        b = Bucketizer(splits=splits, inputCol="_key_d", outputCol="_rb").transform(keyed).drop("_key_d")
+        b = b.withColumn("_rb", F.col("_rb").cast("int"))
+        if descending:
+            b = b.withColumn("_rb", F.lit(len(splits)) - F.col("_rb"))
+    sums = b.groupBy("_rb").agg(*[F.sum(v).alias(f"_s_{v}") for v in value_cols])
+    before = Window.orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_rb", *[F.coalesce(F.sum(f"_s_{v}").over(before), F.lit(0)).alias(f"_o_{v}")
+                                   for v in value_cols])
+    # One offset row per bucket: bounded by the bucket count.
+    joined = b.join(F.broadcast(offsets), "_rb")
+    order = F.desc(order_col) if descending else F.asc(order_col)
+    within = Window.partitionBy("_rb").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    out = joined
+    for v in value_cols:
+        out = out.withColumn(f"cum_{v}", F.col(f"_o_{v}") + F.sum(v).over(within))
+    return out.drop("_rb", *[f"_o_{v}" for v in value_cols])
