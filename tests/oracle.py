@@ -30,6 +30,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v + 0.0, 6)
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
