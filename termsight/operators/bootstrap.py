@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termsight.session import ship_package
+
 from termsight.operators import correlation
 
 _CHUNK = 2048
@@ -77,6 +79,7 @@ def regression_band(df: DataFrame, key: str, pairs: list[tuple[str, str]], point
     rows; ``fit`` is the full-data line; ``lower``/``upper`` are percentiles
     of the replicate lines' values at x.
     """
+    ship_package(df.sparkSession)
     cols = [F.col(key).alias("key")]
     for p, (xc, yc) in enumerate(pairs):
         cols += [F.col(xc).cast("double").alias(f"x{p}"), F.col(yc).cast("double").alias(f"y{p}")]

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termsight.session import ship_package
+
 MOMENT_SCHEMA = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
 
 
@@ -52,6 +54,7 @@ def pairwise_moments(df: DataFrame, columns: list[str], complete_rows: bool = Fa
 
     With ``complete_rows`` only rows where every column is present count.
     """
+    ship_package(df.sparkSession)
     values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
     mins = values.agg(*[F.min(c).alias(c) for c in columns]).first()
     shifts = [mins[c] for c in columns]

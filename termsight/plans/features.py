@@ -67,9 +67,14 @@ def build_prepared(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     return write_and_read(table, f"{out_dir}/prepared", partition_by=["split"])
 
 
+def feature_store_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the stored tables derived from this version of the contact table."""
+    return f"{storage_root(spark)}/feature_store/{_input_fingerprint(data_dir, [tables.CONTACTS])}"
+
+
 def prepared_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table for this input, built on first use (extra raw category columns kept)."""
-    out_dir = f"{storage_root(spark)}/feature_store/{_input_fingerprint(data_dir, [tables.CONTACTS])}"
+    out_dir = feature_store_dir(spark, data_dir)
     done = f"{out_dir}/prepared/_SUCCESS"
     if out_dir.startswith("/") and os.path.exists(done):
         return spark.read.parquet(f"{out_dir}/prepared").select(*PREPARED_COLUMNS, *schema.TARGET_ENCODED)

@@ -94,3 +94,24 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     out = df.sparkSession.read.parquet(path)
     # Partition columns come back last; restore the producer's column order.
     return out.select(*df.columns)
+
+
+_SHIPPED_KEY = "termsight.shippedPackage"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (as ``--py-files`` would), once per session.
+
+    Jobs that run pandas code in tasks (grouped maps, batch maps) call this, so
+    they work however the application was launched.
+    """
+    if spark.conf.get(_SHIPPED_KEY, None):
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="termsight-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "termsight"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, archive)
