@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsight import schema
 from termsight.operators import neighbours, smote
 from termsight.plans.features import feature_store_dir, scaled_table
-from termsight.session import write_and_read
+from termsight.session import read_stored, write_and_read
 
 SMOTE_K = 5
 SMOTE_SEED = 0
@@ -35,10 +33,10 @@ def build_balanced(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
 def balanced_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scaled rows plus the synthetic training rows, built once per input version."""
     out_dir = f"{feature_store_dir(spark, data_dir)}/balanced"
-    if out_dir.startswith("/") and os.path.exists(f"{out_dir}/balanced_train/_SUCCESS"):
+    train = read_stored(spark, f"{out_dir}/balanced_train")
+    if train is not None:
         scaled = spark.read.parquet(f"{out_dir}/scaled").select(*BALANCED_COLUMNS)
-        train = spark.read.parquet(f"{out_dir}/balanced_train").select(*BALANCED_COLUMNS)
-        return scaled.where(F.col("split") == "test").unionByName(train)
+        return scaled.where(F.col("split") == "test").unionByName(train.select(*BALANCED_COLUMNS))
     return build_balanced(spark, data_dir, out_dir)
 
 

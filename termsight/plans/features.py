@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from termsight import schema
 from termsight.operators import features, ranking, scaling
 from termsight.plans.contacts import distinct_contacts
-from termsight.session import storage_root, write_and_read
+from termsight.session import read_stored, storage_root, write_and_read
 from termsight.sources import tables
 
 FEATURE_VERSION = "features-v1"
@@ -60,7 +60,8 @@ def build_prepared(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     # Materialize once: the count, the encoder statistics and the final table all read it.
     base = write_and_read(step.accepted, f"{out_dir}/engineered")
     n = base.count()
-    stats = features.target_statistics(base, schema.TARGET_ENCODED, method="mean")
+    stats = write_and_read(features.target_statistics(base, schema.TARGET_ENCODED, method="mean"),
+                           f"{out_dir}/encoders")
     encoded = features.attach_target_encodings(base, stats, schema.TARGET_ENCODED)
     split = ranking.train_test_split(encoded, "contact_id", TEST_SHARE, SPLIT_SEED, n_rows=n)
     table = split.select(*PREPARED_COLUMNS, *schema.TARGET_ENCODED)
@@ -75,12 +76,18 @@ def feature_store_dir(spark: SparkSession, data_dir: str) -> str:
 def prepared_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table for this input, built on first use (extra raw category columns kept)."""
     out_dir = feature_store_dir(spark, data_dir)
-    done = f"{out_dir}/prepared/_SUCCESS"
-    if out_dir.startswith("/") and os.path.exists(done):
-        return spark.read.parquet(f"{out_dir}/prepared").select(*PREPARED_COLUMNS, *schema.TARGET_ENCODED)
+    stored = read_stored(spark, f"{out_dir}/prepared")
+    if stored is not None:
+        return stored.select(*PREPARED_COLUMNS, *schema.TARGET_ENCODED)
     return build_prepared(spark, data_dir, out_dir)
 
 
+def target_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The (column_name, value, n, te) target means the stored feature table was encoded with."""
+    prepared_table(spark, data_dir)
+    return spark.read.parquet(f"{feature_store_dir(spark, data_dir)}/encoders")
+
+
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 21-feature training table with target means over all rows and an 80/20 split."""
     return prepared_table(spark, data_dir).select(*PREPARED_COLUMNS)

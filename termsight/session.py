@@ -115,3 +115,11 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_KEY, archive)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path`` if a completed write left one there, else None."""
+    try:
+        return spark.read.parquet(path)
+    except Exception:  # a missing or unreadable table means "not stored yet"
+        return None
