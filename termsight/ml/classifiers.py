@@ -84,7 +84,7 @@ def with_balanced_weights(train: DataFrame, label: str = "y") -> tuple[DataFrame
 def logistic(n_weight: float, c: float = 0.3) -> LogisticRegression:
     return LogisticRegression(featuresCol="features", labelCol="y", weightCol=WEIGHT,
                               regParam=1.0 / (c * n_weight), elasticNetParam=0.0, standardization=False,
-                              fitIntercept=True, maxIter=1000, tol=1e-12, family="binomial")
+                              fitIntercept=True, maxIter=1000, tol=1e-10, family="binomial")
 
 
 def random_forest(weighted: bool = True, checkpoint: bool = True) -> RandomForestClassifier:

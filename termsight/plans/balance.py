@@ -14,32 +14,38 @@ SMOTE_K = 5
 SMOTE_SEED = 0
 KNN_K = 15
 BALANCED_COLUMNS = ["contact_id", "split", "is_synthetic", *schema.FEATURES, "y"]
+STORED_COLUMNS = [*BALANCED_COLUMNS, "row_key"]
 
 
 def build_balanced(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the scaled rows (partitioned by split) and the balanced training table."""
     scaled = (scaled_table(spark, data_dir).withColumn("is_synthetic", F.lit(False))
-              .select(*BALANCED_COLUMNS))
+              .withColumn("row_key", F.col("contact_id")).select(*STORED_COLUMNS))
     scaled = write_and_read(scaled, f"{out_dir}/scaled", partition_by=["split"])
     train = scaled.where(F.col("split") == "train")
     synthetic = smote.smote(train, schema.FEATURES, "y", SMOTE_K, SMOTE_SEED, "contact_id",
                             integer_features=schema.FLAG_FEATURES)
     synthetic = synthetic.select("contact_id", F.lit("train").alias("split"), F.lit(True).alias("is_synthetic"),
-                                 *schema.FEATURES, F.col("y").cast("int").alias("y"))
+                                 *schema.FEATURES, F.col("y").cast("int").alias("y"), "row_key")
     balanced = write_and_read(train.unionByName(synthetic), f"{out_dir}/balanced_train")
     return scaled.where(F.col("split") == "test").unionByName(balanced)
 
 
-def balanced_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All scaled rows plus the synthetic training rows, built once per input version."""
+def stored_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All scaled rows plus the synthetic training rows (with ``row_key``), built once per input version."""
     out_dir = f"{feature_store_dir(spark, data_dir)}/balanced"
     train = read_stored(spark, f"{out_dir}/balanced_train")
     if train is not None:
-        scaled = spark.read.parquet(f"{out_dir}/scaled").select(*BALANCED_COLUMNS)
-        return scaled.where(F.col("split") == "test").unionByName(train.select(*BALANCED_COLUMNS))
+        scaled = spark.read.parquet(f"{out_dir}/scaled").select(*STORED_COLUMNS)
+        return scaled.where(F.col("split") == "test").unionByName(train.select(*STORED_COLUMNS))
     return build_balanced(spark, data_dir, out_dir)
 
 
+def balanced_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All scaled rows plus the synthetic training rows."""
+    return stored_balanced(spark, data_dir).select(*BALANCED_COLUMNS)
+
+
 def scale_and_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled train and test rows plus synthetic minority training rows."""
     return balanced_table(spark, data_dir)

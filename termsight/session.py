@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,24 +100,31 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
 
 
 _SHIPPED_KEY = "termsight.shippedPackage"
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (as ``--py-files`` would), once per session.
+    """Make this package importable by Python workers (as ``--py-files`` would), once per context.
 
     Jobs that run pandas code in tasks (grouped maps, batch maps) call this, so
     they work however the application was launched.
     """
-    if spark.conf.get(_SHIPPED_KEY, None):
-        return
-    import shutil
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="termsight-pyfiles-")
-    archive = shutil.make_archive(os.path.join(staging, "termsight"), "zip",
-                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_KEY, archive)
+    sc = spark.sparkContext
+    with _SHIP_LOCK:
+        if sc.getLocalProperty(_SHIPPED_KEY) or spark.conf.get(_SHIPPED_KEY, None):
+            return
+        import shutil
+
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        staging = tempfile.mkdtemp(prefix="termsight-pyfiles-")
+        archive = shutil.make_archive(os.path.join(staging, "termsight"), "zip",
+                                      root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+        try:
+            sc.addPyFile(archive)
+        except Exception as err:  # already shipped by another session on this context
+            if "FileAlreadyExists" not in str(err):
+                raise
+        spark.conf.set(_SHIPPED_KEY, archive)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
