@@ -80,3 +80,9 @@ def knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifteen-nearest-neighbour vote for every scaled test row."""
     nn = nearest_neighbours(spark, data_dir)
     return knn_vote(nn, scaled_rows(spark, data_dir, "train"))
+
+
+def approx_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 15 nearest scaled training rows of every scaled test row (cell-probing search)."""
+    return neighbours.approx_knn_join(scaled_rows(spark, data_dir, "test"), scaled_rows(spark, data_dir, "train"),
+                                      schema.FEATURES, KNN_K)

@@ -72,3 +72,17 @@ def test_scale_and_balance_laws(spark, tiny_dir):
     assert syn.contact_id.isna().all()
     for f in schema.FLAG_FEATURES:
         assert set(syn[f].unique()) <= {0, 1}
+
+
+def test_approximate_search_recall(spark, small_dir):
+    test = balance.scaled_rows(spark, small_dir, "test")
+    train = balance.scaled_rows(spark, small_dir, "train")
+    exact = neighbours.knn_join(test, train, schema.FEATURES, 15).toPandas()
+    # Small cells force a real cell-probing search at this size.
+    approx = neighbours.approx_knn_join(test, train, schema.FEATURES, 15, n_probe=6, cell_rows=256).toPandas()
+    assert not approx.duplicated(["contact_id", "neighbour_id"]).any()
+    assert set(approx.contact_id) == set(exact.contact_id)
+    e = exact.groupby("contact_id").neighbour_id.apply(set)
+    a = approx.groupby("contact_id").neighbour_id.apply(set)
+    recall = np.mean([len(e[i] & a.get(i, set())) / len(e[i]) for i in e.index])
+    assert recall >= 0.9, recall
