@@ -56,3 +56,9 @@ def test_stream_scoring_equals_batch(spark, small_dir):
     assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
     rejects = scoring.read_rejects(spark, f"{work}/out")
     assert rejects.count() == rejects.select("request_id").distinct().count()
+
+
+def test_stream_job_matches_reference_sql(spark, odd_dir):
+    from termsight.plans import streams
+    from tests.oracle import assert_matches
+    assert_matches(streams.contact_stream_ingest(spark, odd_dir), odd_dir, "contact_stream_ingest")
