@@ -45,15 +45,19 @@ def segment_profile(distinct: DataFrame, label: str = "y") -> DataFrame:
         recode.right_closed_bins("campaign", schema.CALL_EDGES).alias("no_calls"),
         *[F.col(c).cast("string").alias(c) for c in schema.SEGMENT_FEATURES[2:]],
     )
-    counts = (feats.unpivot([label], schema.SEGMENT_FEATURES, "feature", "value")
-              .where(F.col("value").isNotNull())
-              .groupBy("feature", "value")
-              .agg(F.count_if(y == "no").cast("bigint").alias("n_no"),
-                   F.count_if(y == "yes").cast("bigint").alias("n_yes"),
-                   F.count(F.lit(1)).cast("bigint").alias("n_total")))
-    empty_bins = (_bin_grid(distinct.sparkSession).join(counts, ["feature", "value"], "left_anti")
-                  .select("feature", "value", *[F.lit(0).cast("bigint").alias(c) for c in ["n_no", "n_yes", "n_total"]]))
-    full = counts.unionByName(empty_bins)
+    rows = (feats.unpivot([label], schema.SEGMENT_FEATURES, "feature", "value")
+            .where(F.col("value").isNotNull())
+            .withColumn("_is_row", F.lit(1)))
+    # The bin grid enters the same aggregate as rows that count nothing, so
+    # every bin appears without a second pass over the contacts.
+    grid = _bin_grid(distinct.sparkSession).select(
+        F.lit(None).cast("string").alias(label), "feature", "value", F.lit(0).alias("_is_row"))
+    is_row = F.col("_is_row") == 1
+    full = (rows.unionByName(grid)
+            .groupBy("feature", "value")
+            .agg(F.count_if(is_row & (y == "no")).cast("bigint").alias("n_no"),
+                 F.count_if(is_row & (y == "yes")).cast("bigint").alias("n_yes"),
+                 F.sum("_is_row").cast("bigint").alias("n_total")))
     rate = F.try_divide(F.col("n_yes").cast("double"), F.col("n_total").cast("double"))
     order = Window.partitionBy("feature").orderBy(F.desc_nulls_last("conversion_rate"), F.asc("value"))
     return (full.withColumn("conversion_rate", rate)
