@@ -78,6 +78,19 @@ def engineer_features(distinct: DataFrame, key: str = "contact_id", keep: list[s
     return Split(accepted, rejected)
 
 
+def engineer_with_status(distinct: DataFrame, key: str = "contact_id", keep: list[str] | None = None,
+                         with_label: bool = True) -> DataFrame:
+    """Every row recoded, with ``reason`` (null when valid) and ``status`` ('accepted' or 'quarantined').
+
+    Writing this one table partitioned by status yields both outputs from a
+    single pass over the input.
+    """
+    keep = list(keep or [])
+    flagged = distinct.withColumn("reason", rejection_reason(with_label))
+    status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
+    return flagged.select(key, *engineered_columns(with_label), *keep, "reason", status.alias("status"))
+
+
 TARGET_METHODS = ("mean", "median", "std")
 
 

@@ -54,20 +54,33 @@ def _input_fingerprint(data_dir: str, names: list[str]) -> str:
 
 
 def build_prepared(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the 21-feature table with its split (partitioned by split) and the quarantine table."""
-    step = engineered(spark, data_dir)
-    step.rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    # Materialize once: the count, the encoder statistics and the final table all read it.
-    base = write_and_read(step.accepted, f"{out_dir}/engineered")
+    """Write the 21-feature table with its split (partitioned by split) and the quarantine table.
+
+    The de-duplicated, recoded rows are written once, partitioned by status;
+    the quarantine is that table's other partition.  The split is drawn on the
+    engineered rows, and the target means (a table of category values) are
+    broadcast into the final projection.
+    """
+    flagged = features.engineer_with_status(distinct_contacts(spark, data_dir), keep=schema.TARGET_ENCODED)
+    flagged.write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/engineered")
+    base = (spark.read.parquet(f"{out_dir}/engineered").where(F.col("status") == "accepted")
+            .select("contact_id", *features.ENGINEERED_ORDER, "y", *schema.TARGET_ENCODED))
     n = base.count()
     stats = write_and_read(features.target_statistics(base, schema.TARGET_ENCODED, method="mean"),
                            f"{out_dir}/encoders")
-    encoded = features.attach_target_encodings(base, stats, schema.TARGET_ENCODED)
-    split = ranking.train_test_split(encoded, "contact_id", TEST_SHARE, SPLIT_SEED, n_rows=n)
-    table = split.select(*PREPARED_COLUMNS, *schema.TARGET_ENCODED)
+    split = ranking.train_test_split(base, "contact_id", TEST_SHARE, SPLIT_SEED, n_rows=n)
+    encoded = features.attach_target_encodings(split, stats, schema.TARGET_ENCODED)
+    table = encoded.select(*PREPARED_COLUMNS, *schema.TARGET_ENCODED)
     return write_and_read(table, f"{out_dir}/prepared", partition_by=["split"])
 
 
+def quarantined_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct contacts the feature table left out, with the reason."""
+    prepared_table(spark, data_dir)
+    return (spark.read.parquet(f"{feature_store_dir(spark, data_dir)}/engineered")
+            .where(F.col("status") == "quarantined").select("contact_id", "reason"))
+
+
 def feature_store_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder of the stored tables derived from this version of the contact table."""
     return f"{storage_root(spark)}/feature_store/{_input_fingerprint(data_dir, [tables.CONTACTS])}"
