@@ -50,7 +50,8 @@ GRIDS = {
 }
 
 FOREST = dict(numTrees=100, maxDepth=25, minInstancesPerNode=80, impurity="entropy",
-              featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0, maxBins=64, seed=11)
+              featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0, maxBins=64, maxMemoryInMB=1024,
+              seed=11)
 BOOSTING = dict(maxIter=100, stepSize=0.3, maxDepth=8, minInfoGain=1e-6, lossType="logistic",
                 subsamplingRate=1.0, featureSubsetStrategy="all", maxBins=64, seed=11)
 
