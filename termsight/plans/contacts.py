@@ -73,3 +73,24 @@ def one_hot_categories(spark: SparkSession, data_dir: str, column: str = "job")
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, row count and null count of every column of the raw contact table."""
     return profile.column_profile(tables.contacts(spark, data_dir))
+
+
+LATE_DAYS = 10
+
+
+def late_load_profile(spark: SparkSession, data_dir: str, late_days: int = LATE_DAYS) -> DataFrame:
+    """Per campaign: delivered contacts, how many arrived more than ``late_days`` after the call, and the worst delay.
+
+    Repeated deliveries of a contact_id count once.  This sizes how late a
+    streaming ingest must still accept rows.
+    """
+    raw = tables.contacts(spark, data_dir)
+    once = raw.groupBy("contact_id").agg(F.first("campaign_id").alias("campaign_id"),
+                                         F.first("contacted_at").alias("contacted_at"),
+                                         F.first("loaded_at").alias("loaded_at"))
+    delay_days = (F.unix_micros("loaded_at") - F.unix_micros("contacted_at")) / F.lit(86_400_000_000.0)
+    return (once.groupBy("campaign_id")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("contacts"),
+                 F.count_if(delay_days > late_days).cast("bigint").alias("late_contacts"),
+                 F.max(delay_days).alias("max_delay_days"))
+            .withColumn("late_share", F.col("late_contacts") / F.col("contacts")))

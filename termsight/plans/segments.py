@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from termsight import schema
 from termsight.operators import profile
 from termsight.plans.contacts import distinct_contacts, distinct_contacts_with_campaign
 from termsight.sources import tables
@@ -43,3 +45,25 @@ def conversion_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct contacts, subscribers and conversion rate per campaign, ranked."""
     return profile.conversion_by_campaign(distinct_contacts_with_campaign(spark, data_dir),
                                           tables.campaigns(spark, data_dir))
+
+
+def repeat_client_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion of distinct contacts by how many campaigns their client has been called in.
+
+    Each distinct contact carries the client of its kept contact_id; a client's
+    campaign count is the number of distinct campaigns among its contacts.
+    Both group-bys combine map-side, so a client called very often is no hot spot.
+    """
+    raw = tables.contacts(spark, data_dir)
+    distinct = (raw.groupBy(*schema.SOURCE_COLUMNS)
+                .agg(F.min_by("client_id", "contact_id").alias("client_id"),
+                     F.min_by("campaign_id", "contact_id").alias("campaign_id")))
+    per_client = (distinct.groupBy("client_id")
+                  .agg(F.count_distinct("campaign_id").cast("int").alias("campaigns_seen"),
+                       F.count(F.lit(1)).alias("_contacts"),
+                       F.count_if(F.col("y") == "yes").alias("_yes")))
+    return (per_client.groupBy("campaigns_seen")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("clients"),
+                 F.sum("_contacts").cast("bigint").alias("contacts"),
+                 F.sum("_yes").cast("bigint").alias("n_yes"))
+            .withColumn("conversion_rate", F.col("n_yes") / F.col("contacts")))

@@ -20,6 +20,8 @@ CONTACT_QUERIES = {
     "conversion_rate": segments.conversion_rate,
     "aligned_counts": segments.aligned_counts,
     "conversion_by_campaign": segments.conversion_by_campaign,
+    "repeat_client_conversion": segments.repeat_client_conversion,
+    "late_load_profile": contacts.late_load_profile,
 }
 
 
