@@ -28,7 +28,7 @@ from termsight.operators import metrics, neighbours, ranking
 
 log = logging.getLogger(__name__)
 
-PARALLELISM = 5
+PARALLELISM = 8
 N_FOLDS = 5
 FOLD_SEED = 11
 CV_SCHEMA = "model string, candidate int, params string, fold int, accuracy double"
@@ -66,29 +66,35 @@ def accuracy_of(scored: DataFrame, truth: DataFrame, key: str = "row_key") -> fl
 
 def cross_validate(spark: SparkSession, folded: DataFrame, families: list[str] | None = None,
                    key: str = "row_key") -> DataFrame:
-    """One row per (model, candidate, fold) with the held-out accuracy."""
+    """One row per (model, candidate, fold) with the held-out accuracy.
+
+    All fits of all families share one pool of ``PARALLELISM`` threads, so
+    quick fits fill the gaps left by long boosting runs.
+    """
     folded = folded.persist()
+    tasks = []
+    for family in families or classifiers.FAMILIES:
+        grid = classifiers.GRIDS[family]
+        distinct = grid[:1] if family == "random_forest" else grid
+        tasks += [(family, c, f) for c in distinct for f in range(N_FOLDS)]
+
+    def run(task):
+        family, cand, fold = task
+        start = time.perf_counter()
+        train = folded.where(F.col("fold") != fold)
+        held = folded.where(F.col("fold") == fold)
+        acc = accuracy_of(fit_and_score(family, cand, train, held, key), held, key)
+        log.info("fold %d of %s fitted and scored in %.1f s", fold, family, time.perf_counter() - start)
+        return family, cand, fold, acc
+
     rows = []
     try:
-        for family in families or classifiers.FAMILIES:
-            start = time.perf_counter()
-            grid = classifiers.GRIDS[family]
-            distinct = grid[:1] if family == "random_forest" else grid
-
-            def run(task):
-                cand, fold = task
-                train = folded.where(F.col("fold") != fold)
-                held = folded.where(F.col("fold") == fold)
-                return cand, fold, accuracy_of(fit_and_score(family, cand, train, held, key), held, key)
-
-            tasks = [(c, f) for c in distinct for f in range(N_FOLDS)]
-            with ThreadPoolExecutor(max_workers=PARALLELISM) as pool:
-                results = list(pool.map(run, tasks))
-            for cand, fold, acc in results:
-                targets = grid if family == "random_forest" else [cand]
-                for c in targets:
-                    rows.append((family, c.candidate, c.params, fold, float(acc)))
-            log.info("cross-validated %s in %.1f s", family, time.perf_counter() - start)
+        with ThreadPoolExecutor(max_workers=PARALLELISM) as pool:
+            results = list(pool.map(run, tasks))
+        for family, cand, fold, acc in results:
+            targets = classifiers.GRIDS[family] if family == "random_forest" else [cand]
+            for c in targets:
+                rows.append((family, c.candidate, c.params, fold, float(acc)))
     finally:
         folded.unpersist()
     return spark.createDataFrame(sorted(rows), CV_SCHEMA)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termsight import schema
 from termsight.operators import dedup, profile, ranking
+from termsight.session import cut_lineage
 from termsight.sources import tables
 
 
@@ -46,7 +47,8 @@ def preview_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct contacts numbered 0..n-1 in ascending contact_id order."""
-    ids = distinct_contacts(spark, data_dir).select("contact_id")
+    # The ids are counted, sampled for bucket edges and ranked: materialize them once.
+    ids = cut_lineage(distinct_contacts(spark, data_dir).select("contact_id"))
     return ranking.dense_row_ids(ids, "contact_id").select("contact_id", "row_id")
 
 
