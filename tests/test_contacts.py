@@ -33,3 +33,19 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
 @pytest.mark.parametrize("name", ["segment_profile", "deduplicate_contacts", "dense_row_ids"])
 def test_matches_reference_sql_on_tiny_scale(spark, tiny_dir, name):
     assert_matches(CONTACT_QUERIES[name](spark, tiny_dir), tiny_dir, name)
+
+
+def test_one_hot_levels_and_zeros(spark):
+    # Made-up rows with a case variant and a null category.
+    df = spark.createDataFrame([(1, "admin."), (2, "Admin."), (3, None), (4, "admin.")], "id long, job string")
+    from termsight.operators import profile
+    out = profile.one_hot(df, "job").orderBy("id").toPandas()
+    assert list(out.columns) == ["id", "job", "job_Admin.", "job_admin."]
+    assert out["job_admin."].tolist() == [1, 0, 0, 1] and out["job_Admin."].tolist() == [0, 1, 0, 0]
+
+
+def test_eda_report_sections(spark, tiny_dir):
+    from termsight.plans import report
+    sections = {r.section: r.rows for r in report.eda_report(spark, tiny_dir).collect()}
+    assert sections["column_profile"] == 26 and sections["duplicate_summary"] == 1
+    assert sections["correlation_matrix"] == 121 and sections["pairwise_regression"] == 3

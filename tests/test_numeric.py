@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +72,25 @@ def test_regression_band_brackets_the_line(spark, tiny_dir):
         assert part["x"].iloc[0] == part["x"].min() and part["x"].iloc[-1] == part["x"].max()
         fit = line.intercept + line.slope * part["x"]
         assert (abs(fit - part["fit"]) < 1e-9 * (1 + abs(fit))).all()
+
+
+def test_regression_band_matches_brute_force_bootstrap(spark, small_dir):
+    from termsight.plans.contacts import distinct_contacts
+    band = numeric.regression_band(spark, small_dir).toPandas()
+    d = distinct_contacts(spark, small_dir).toPandas()
+    rng = np.random.default_rng(11)
+    for (xc, yc), part in band.groupby(["x_column", "y_column"]):
+        part = part.sort_values("point")
+        rows = d[[xc, yc]].dropna().to_numpy(float)
+        x, y = rows[:, 0], rows[:, 1]
+        xs, fit = part.x.to_numpy(), part.fit.to_numpy()
+        fits = []
+        for _ in range(1000):
+            idx = rng.integers(0, len(x), len(x))
+            xb, yb = x[idx], y[idx]
+            b = ((xb - xb.mean()) * (yb - yb.mean())).sum() / ((xb - xb.mean()) ** 2).sum()
+            fits.append(yb.mean() + b * (xs - xb.mean()))
+        lo, hi = np.percentile(np.array(fits), [2.5, 97.5], axis=0)
+        # Monte Carlo error of two 1,000-replicate percentile estimates.
+        assert (np.abs((part.upper.to_numpy() - fit) - (hi - fit)) <= 0.2 * (hi - fit) + 1e-9).all(), (xc, yc)
+        assert (np.abs((fit - part.lower.to_numpy()) - (fit - lo)) <= 0.2 * (fit - lo) + 1e-9).all(), (xc, yc)
