@@ -71,7 +71,7 @@ def complete_rows(df: DataFrame, features: list[str] | None = None) -> DataFrame
 def with_balanced_weights(train: DataFrame, label: str = "y") -> tuple[DataFrame, int]:
     """Add the row weight n / (2 n_class); returns the weighted rows and n.
 
-    Only the per-class counts reach the driver; the weight is a literal map.
+    Only the per-class counts reach the Spark driver; the weight is a literal map.
     """
     counts = {r[0]: r[1] for r in train.groupBy(label).count().collect()}
     n = sum(counts.values())

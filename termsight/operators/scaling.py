@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def fit_standard_scaler(train: DataFrame, columns: list[str]) -> dict[str, tuple[float, float]]:
     """(mean, population deviation) of each column's non-null values; a deviation of 0 becomes 1.
 
-    One aggregate over the training rows; only 2 numbers per column reach the driver.
+    One aggregate over the training rows; only 2 numbers per column reach the Spark driver.
     """
     row = train.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(columns)],
                     *[F.stddev_pop(c).alias(f"s_{i}") for i, c in enumerate(columns)]).first()

@@ -51,7 +51,7 @@ def parse_contact_lines(lines: DataFrame) -> Split:
                          & (F.trim(F.col("text")) != "")
                          & (unbommed != F.col("header")))
     fields = F.split("text", ";", -1)
-    values = {c: unquote(F.element_at(fields, F.greatest(F.col(f"_pos_{c}"), F.lit(1)))) for c in schema.SOURCE_COLUMNS}
+    values = {c: unquote(F.try_element_at(fields, F.greatest(F.col(f"_pos_{c}"), F.lit(1)))) for c in schema.SOURCE_COLUMNS}
     checks: list[tuple[Column, Column]] = []
     for c in schema.SOURCE_COLUMNS:
         checks.append((F.col(f"_pos_{c}") == 0, F.lit(f"header lacks {c}")))
