@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 200_000
 MAX_HASH_DIGITS = 5  # at most 16**5 buckets, so the offset table stays small
+MAX_QUANTILE_BUCKETS = 65_536  # keeps the quantile sketch (error 1 / (4 buckets)) small
 
 
 def seeded_hash(key: str | Column, seed: int, salt: str) -> Column:
@@ -82,7 +83,7 @@ def dense_row_ids(df: DataFrame, key: str, name: str = "row_id",
     exact, because the buckets only need to follow the key's order.
     """
     n = df.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
+    buckets = min(MAX_QUANTILE_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         edges = sorted(set(df.approxQuantile(key, probs, 1.0 / (4 * buckets))))
@@ -130,7 +131,7 @@ def running_totals(df: DataFrame, order_col: str, value_cols: list[str], descend
     bucket from a window partitioned by bucket.
     """
     n = df.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
+    buckets = min(MAX_QUANTILE_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
     edges = []
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]

@@ -86,3 +86,14 @@ def test_approximate_search_recall(spark, small_dir):
     a = approx.groupby("contact_id").neighbour_id.apply(set)
     recall = np.mean([len(e[i] & a.get(i, set())) / len(e[i]) for i in e.index])
     assert recall >= 0.9, recall
+
+
+def test_smote_with_approximate_neighbours(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, float(x), float(z), 0) for i, (x, z) in enumerate(rng.normal(size=(60, 2)))]
+    rows += [(100 + i, float(x) + 3, float(z), 1) for i, (x, z) in enumerate(rng.normal(size=(20, 2)))]
+    df = spark.createDataFrame(rows, "id long, a double, b double, y int")
+    syn = smote.smote(df, ["a", "b"], "y", k=5, seed=0, key="id", neighbour_search="approximate").toPandas()
+    assert len(syn) == 40 and syn.row_key.is_unique and (syn.row_key < 0).all()
+    minority = df.where("y = 1").toPandas()
+    assert syn.a.between(minority.a.min() - 1e-12, minority.a.max() + 1e-12).all()
