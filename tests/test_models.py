@@ -1,7 +1,6 @@
 import json
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from termsight import schema
@@ -9,7 +8,7 @@ from termsight.ml import classifiers
 from termsight.operators import metrics
 from termsight.plans import models, scoring
 from termsight.plans.features import prepared_table
-from termsight.sources import model_store, scoring_json
+from termsight.sources import scoring_json
 
 
 def test_logistic_regression_reaches_the_penalized_optimum(spark, tiny_dir):
