@@ -75,3 +75,20 @@ def test_raw_prospects_score_like_engineered_records(spark, small_dir):
     scored = scoring.raw_contact_scoring(spark, small_dir).toPandas()
     assert scored.prospect_id.is_unique and scored.score.between(0, 1).all()
     assert ((scored.score > 0.5).astype(int) == scored.prediction).all()
+
+
+def test_prospect_priority_list_is_a_per_campaign_top_k(spark, small_dir):
+    top = scoring.prospect_priority_list(spark, small_dir, per_campaign=5).toPandas()
+    full = scoring.raw_contact_scoring(spark, small_dir).toPandas().dropna(subset=["score"])
+    for campaign, part in full.groupby("campaign_id"):
+        want = part.sort_values(["score", "prospect_id"], ascending=[False, True]).prospect_id.head(5).tolist()
+        got = top[top.campaign_id == campaign].sort_values("priority").prospect_id.tolist()
+        assert got == want
+
+
+def test_scoring_request_quality_counts(spark, small_dir):
+    from tests.oracle import duckdb_result
+    got = scoring.scoring_request_quality(spark, small_dir).toPandas()
+    want = duckdb_result(small_dir, "_scoring_request_quality_counts")
+    assert got.requests.sum() == want.requests.sum() and got.rejected.sum() == want.rejected.sum()
+    assert len(got) == len(want)
