@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsight.operators import correlation, dedup, histogram, profile
-from termsight.plans.numeric import CORRELATION_COLUMNS, HISTOGRAM_COLUMNS, INDICATOR_LINES, BINS
 from termsight.functions import recode
+from termsight.operators import correlation, dedup, histogram, profile
+from termsight.plans.numeric import BINS, CORRELATION_COLUMNS, HISTOGRAM_COLUMNS, INDICATOR_LINES
 from termsight.session import job_dir
 from termsight.sources import tables
 

@@ -18,7 +18,7 @@ from termsight.operators.features import Split
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-BOM = "﻿"
+BOM = "\ufeff"  # byte-order mark some exports put before the header
 
 
 def unquote(c: Column) -> Column:

@@ -18,7 +18,7 @@ def test_csv_binds_by_header_name_and_quarantines(spark):
                '"cons.conf.idx";"euribor3m";"nr.employed";"y"'
     names = [f.strip('"') for f in header_a.split(";")]
     order_b = names[::-1]
-    header_b = "﻿" + ";".join(f'"{n}"' for n in order_b)
+    header_b = "\ufeff" + ";".join(f'"{n}"' for n in order_b)
     rec = {"age": "41", "job": '"admin."', "marital": '" married"', "education": '"basic.4y"', "default": '"no"',
            "housing": '"yes"', "loan": '"no"', "contact": '"cellular"', "month": '"may"', "day_of_week": '"mon"',
            "duration": "120", "campaign": "2", "pdays": "999", "previous": "0", "poutcome": '"nonexistent"',
