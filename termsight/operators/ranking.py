@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 200_000
 MAX_HASH_DIGITS = 5  # at most 16**5 buckets, so the offset table stays small
 MAX_QUANTILE_BUCKETS = 65_536  # keeps the quantile sketch (error 1 / (4 buckets)) small
+MIN_BUCKETS = 16  # even small inputs are ranked in several partitions, never one
 
 
 def seeded_hash(key: str | Column, seed: int, salt: str) -> Column:
@@ -83,12 +84,9 @@ def dense_row_ids(df: DataFrame, key: str, name: str = "row_id",
     exact, because the buckets only need to follow the key's order.
     """
     n = df.count()
-    buckets = min(MAX_QUANTILE_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        edges = sorted(set(df.approxQuantile(key, probs, 1.0 / (4 * buckets))))
-    else:
-        edges = []
+    buckets = min(MAX_QUANTILE_BUCKETS, max(MIN_BUCKETS, math.ceil(n / rows_per_bucket)))
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = sorted(set(df.approxQuantile(key, probs, 1.0 / (4 * buckets)))) if n > 1 else []
     splits = sorted(set([-math.inf] + [float(e) for e in edges] + [math.inf]))
     if len(splits) < 3:
         return rank_in_buckets(df, F.lit(0), [key], None, name)
@@ -131,9 +129,9 @@ def running_totals(df: DataFrame, order_col: str, value_cols: list[str], descend
     bucket from a window partitioned by bucket.
     """
     n = df.count()
-    buckets = min(MAX_QUANTILE_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
+    buckets = min(MAX_QUANTILE_BUCKETS, max(MIN_BUCKETS, math.ceil(n / rows_per_bucket)))
     edges = []
-    if buckets > 1:
+    if n > 1:
         probs = [i / buckets for i in range(1, buckets)]
         edges = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * buckets))))
     splits = sorted(set([-math.inf] + [float(e) for e in edges] + [math.inf]))
