@@ -33,9 +33,9 @@ def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram.wide_histogram(d, HISTOGRAM_COLUMNS, BINS)
 
 
-def sentinel_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Histograms of pdays over all values and over contacted clients only (999 excluded)."""
-    pdays = distinct_contacts(spark, data_dir).select(F.col("pdays").cast("double").alias("x"))
+def sentinel_histograms_of(distinct: DataFrame) -> DataFrame:
+    """pdays histograms ('all' and 'contacted', 999 excluded) of a distinct-contact table."""
+    pdays = distinct.select(F.col("pdays").cast("double").alias("x"))
     subsets = F.array(F.struct(F.lit("all").alias("subset"), F.col("x").alias("x")),
                       F.struct(F.lit("contacted").alias("subset"),
                                F.when(F.col("x") != 999, F.col("x")).alias("x")))
@@ -43,14 +43,23 @@ def sentinel_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram.histogram(long, "subset", "x", BINS, series_bound=2)
 
 
-def log_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-bin histogram of ln(duration + 1)."""
-    d = distinct_contacts(spark, data_dir)
+def sentinel_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of pdays over all values and over contacted clients only (999 excluded)."""
+    return sentinel_histograms_of(distinct_contacts(spark, data_dir))
+
+
+def log_duration_histogram_of(distinct: DataFrame) -> DataFrame:
+    """Ten-bin histogram of ln(duration + 1) of a distinct-contact table."""
     x = F.when(F.col("duration") >= 0, F.log(F.col("duration").cast("double") + 1.0))
-    long = d.select(F.lit("log_duration").alias("s"), x.alias("x"))
+    long = distinct.select(F.lit("log_duration").alias("s"), x.alias("x"))
     return histogram.histogram(long, "s", "x", LOG_DURATION_BINS, series_bound=1).drop("s")
 
 
+def log_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-bin histogram of ln(duration + 1)."""
+    return log_duration_histogram_of(distinct_contacts(spark, data_dir))
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric contact columns and the label."""
     d = _with_numeric_label(distinct_contacts(spark, data_dir))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from termsight.functions import recode
 from termsight.operators import correlation, dedup, histogram, profile
-from termsight.plans.numeric import BINS, CORRELATION_COLUMNS, HISTOGRAM_COLUMNS, INDICATOR_LINES
+from termsight.plans.numeric import (BINS, CORRELATION_COLUMNS, HISTOGRAM_COLUMNS, INDICATOR_LINES,
+                                     log_duration_histogram_of, sentinel_histograms_of)
 from termsight.session import job_dir
 from termsight.sources import tables
 
 
 def eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Shape, duplicates, class balance, segment conversion, histograms, correlations and lines.
+    """Shape, nulls, duplicates, class balance, segment conversion, histograms, correlations and lines.
 
     The distinct contacts are written once and every section reads them; each
     section is written under ``out_dir`` and the result lists the sections
@@ -33,6 +34,8 @@ def eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         "class_balance": profile.class_balance(d),
         "segment_profile": profile.segment_profile(d),
         "numeric_histograms": histogram.wide_histogram(numeric, HISTOGRAM_COLUMNS, BINS),
+        "sentinel_histograms": sentinel_histograms_of(d),
+        "log_duration_histogram": log_duration_histogram_of(d),
         "correlation_matrix": correlation.correlation_matrix(numeric, CORRELATION_COLUMNS),
         "pairwise_regression": correlation.regression_lines(d, INDICATOR_LINES),
     }

@@ -49,3 +49,4 @@ def test_eda_report_sections(spark, tiny_dir):
     sections = {r.section: r.rows for r in report.eda_report(spark, tiny_dir).collect()}
     assert sections["column_profile"] == 26 and sections["duplicate_summary"] == 1
     assert sections["correlation_matrix"] == 121 and sections["pairwise_regression"] == 3
+    assert sections["sentinel_histograms"] == 40 and sections["log_duration_histogram"] == 10
