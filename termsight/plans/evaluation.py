@@ -50,3 +50,8 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trapezoid area under the precision-recall curve of the rate-scored contacts."""
     return metrics.pr_auc(rate_scored_contacts(spark, data_dir))
+
+
+def f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1 score of the positive class of the rate-scored contacts (0 when undefined)."""
+    return metrics.f1(rate_scored_contacts(spark, data_dir))

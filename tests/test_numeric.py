@@ -19,6 +19,7 @@ NUMERIC_QUERIES = {
     "accuracy": evaluation.accuracy,
     "pr_curve": evaluation.pr_curve,
     "pr_auc": evaluation.pr_auc,
+    "f1": evaluation.f1,
 }
 
 
