@@ -94,7 +94,8 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    out = df.sparkSession.read.parquet(path)
+    # The known schema saves a look into the files, and a table without rows may have none.
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
     # Partition columns come back last; restore the producer's column order.
     return out.select(*df.columns)
 
