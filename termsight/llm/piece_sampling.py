@@ -23,8 +23,8 @@ from termsight.llm.arrow_columns import append_columns, texts_of
 
 SPACE_MARK = "▁"
 SEGMENT = re.compile(r"\n| +[^ \n]*|[^ \n]+")
-#: Segments whose lattices one worker keeps; beyond it, the store starts anew.
-KEPT_SEGMENTS = 300_000
+#: The first so many distinct segments keep their lattices, which covers common words; later ones last for one call.
+KEPT_SEGMENTS = 200_000
 
 
 class PieceLattices:
@@ -40,7 +40,7 @@ class PieceLattices:
     def __init__(self, model_path: str, sharpness: float = 1.0):
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         self.spelling: list[bytes] = []
-        self.pieces: dict[str, tuple[int, float]] = {}
+        pieces: dict[str, tuple[int, float]] = {}
         self.bytes: dict[int, int] = {}
         for number in range(model.get_piece_size()):
             piece = model.id_to_piece(number)
@@ -52,35 +52,53 @@ class PieceLattices:
             plain = piece.replace(SPACE_MARK, " ")
             usable = not (model.is_control(number) or model.is_unknown(number) or model.is_unused(number))
             if usable and " " not in plain.lstrip(" ") and "\n" not in plain:
-                self.pieces[plain] = number, (number + 1.0) ** -sharpness
+                pieces[plain] = number, (number + 1.0) ** -sharpness
             self.spelling.append(plain.encode() if usable else b"")
-        self.longest = max(map(len, self.pieces))
-        self.clear()
-
-    def clear(self) -> None:
-        self.last_node: dict[str, int] = {}
+        self.longest = max(map(len, pieces))
+        #: Every end of a piece, with the piece's id and weight where it is a whole piece and None where it is not.
+        self.ends: dict[str, tuple[int, float] | None] = {p[i:]: None for p in pieces for i in range(len(p))} | pieces
+        self.kept: dict[str, int] = {}
         self.nodes = 0
         self.reach, self.piece, self.previous = array("d"), array("i"), array("i")
 
-    def node_of(self, segment: str) -> int:
-        """The end node of the segment's lattice, filtered now if it is new."""
-        known = self.last_node.get(segment)
-        if known is None:
-            known = self.last_node[segment] = self._filter(segment)
-        return known
+    def _last_nodes(self, segments: list[list[str]]) -> list[int]:
+        """The end node of each segment's lattice; lattices that do not fit the kept ones are dropped at the next call."""
+        if len(self.kept) >= KEPT_SEGMENTS:
+            self.nodes, edges = self.full
+            for column in (self.reach, self.piece, self.previous):
+                del column[edges:]
+        passing: dict[str, int] = {}
+        kept, out = self.kept, []
+        for segment in (s for found in segments for s in found):
+            node = kept.get(segment)
+            if node is None:
+                node = passing.get(segment)
+                if node is None:
+                    node = self._filter(segment)
+                    if len(kept) < KEPT_SEGMENTS:
+                        kept[segment] = node
+                        self.full = self.nodes, len(self.reach)
+                    else:
+                        passing[segment] = node
+            out.append(node)
+        return out
 
     def _filter(self, segment: str) -> int:
-        get, longest = self.pieces.get, self.longest
+        get, longest = self.ends.get, self.longest
+        add_piece, add_previous = self.piece.append, self.previous.append
         mass, nodes = [1.0], [-1]
         for end in range(1, len(segment) + 1):
-            total, sums = 0.0, []
-            for start in range(end - longest if end > longest else 0, end):
-                found = get(segment[start:end])
+            total, sums, start = 0.0, [], end - 1
+            while start >= 0:
+                found = get(segment[start:end], False)
                 if found:
                     total += mass[start] * found[1]
                     sums.append(total)
-                    self.piece.append(found[0])
-                    self.previous.append(nodes[start])
+                    add_piece(found[0])
+                    add_previous(nodes[start])
+                elif found is False:
+                    break
+                start -= 1
             if total:
                 node = self.nodes
                 self.reach.extend([node + s / total for s in sums[:-1]])
@@ -103,16 +121,16 @@ class PieceLattices:
 
     def sample(self, texts: list[str], seeds: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """One segmentation per text: all piece ids in order, and the number of ids per text."""
-        if len(self.last_node) > KEPT_SEGMENTS:
-            self.clear()
         segments = [SEGMENT.findall(text) for text in texts]
         per_text = np.array([len(s) for s in segments], dtype=np.int64)
-        state = np.array([self.node_of(s) for found in segments for s in found], dtype=np.int64)
-        reach, piece, previous = (np.frombuffer(a, dtype=t) if len(a) else np.empty(0, t)
-                                  for a, t in ((self.reach, "f8"), (self.piece, "i4"), (self.previous, "i4")))
+        state = np.array(self._last_nodes(segments), dtype=np.int64)
+        reach, piece, previous = (np.frombuffer(column, kind) if len(column) else np.empty(0, kind)
+                                  for column, kind in ((self.reach, "f8"), (self.piece, "i4"), (self.previous, "i4")))
         place = np.arange(len(state)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
         stream = _mixed(np.repeat(np.array(seeds, dtype=np.uint64), per_text) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        active, drawn, step = np.arange(len(state)), [], 0
+        # In the order of their nodes, neighbouring draws look into the same stretch of edges.
+        active, drawn, step = np.argsort(state, kind="stable"), [], 0
+        state = state[active]
         while len(active):
             # 24 random bits stay exact next to any node number.
             chance = (_mixed(stream[active] + np.uint64(step)) >> np.uint64(40)).astype(np.float64) / (1 << 24)
