@@ -144,7 +144,23 @@ def _logit(p: float) -> float:
 
 
 def _telling_terms(sample: DataFrame) -> list[str]:
-    """Shortest terms that are far commoner in toxic texts than chance allows, the commonest first."""
+    """Shortest terms that are far commoner in toxic texts than chance allows, the commonest first.
+
+    A term's texts count only as often as its neighbouring words differ, so a
+    group of copies or near-copies is one piece of evidence and not many.
+    """
+
+    def surroundings(only: frozenset[str]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen: set[tuple[str, str]] = set()
+            for batch in batches:
+                for body in texts_of(batch, "text"):
+                    words = ["", *WORD.findall(body.lower()), ""]
+                    for before, word, after in zip(words, words[1:], words[2:]):
+                        seen.update((term, f"{before} {word} {after}") for term in terms_of(word) if term in only)
+            yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in seen], pa.string()), pa.array([c for _, c in seen], pa.string())],
+                                             names=["term", "context"])
+        return run
 
     def counted(only: frozenset[str] | None):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,13 +186,16 @@ def _telling_terms(sample: DataFrame) -> list[str]:
     misses = {row.term: row.n for row in sample.where("toxic = 0").mapInArrow(counted(frozenset(hits)), "term string, n long")
               .groupBy("term").agg(F.sum("n").alias("n")).collect()}
 
-    def telling(term: str) -> bool:
-        a, b = hits[term], misses.get(term, 0)
+    def telling(term: str, most: int) -> bool:
+        a, b = min(hits[term], most), misses.get(term, 0)
         share = (a + b) / (toxic + clean)
         ratio = 2 * (a * math.log(a / (toxic * share)) + (b * math.log(b / (clean * share)) if b else 0))
         return ratio > limit and a / toxic > 10 * b / clean
 
-    chosen = {term for term in hits if telling(term)}
+    frequent = frozenset(term for term in hits if telling(term, toxic))
+    varied = {row.term: row.n for row in sample.where("toxic = 1").mapInArrow(surroundings(frequent), "term string, context string")
+              .groupBy("term").agg(F.countDistinct("context").alias("n")).collect()}
+    chosen = {term for term in frequent if telling(term, varied[term])}
     shortest = [t for t in chosen if not any(t[:n] in chosen for n in STEMS if n < len(t.rstrip("$")) + t.endswith("$"))]
     return sorted(shortest, key=lambda t: (-hits[t], t))
 
