@@ -73,9 +73,13 @@ def weekday_number(c: str | Column) -> Column:
 
 
 def cyclical(ordinal: Column, period: int) -> tuple[Column, Column]:
-    """(sin, cos) of ordinal / period * 2 * pi, divided first as the feature definition does."""
-    angle = ordinal.cast("double") / F.lit(float(period)) * F.lit(2.0) * F.lit(math.pi)
-    return F.sin(angle), F.cos(angle)
+    """(sin, cos) of ordinal / period * 2 * pi for ordinals 1 to ``period``, else null.
+
+    The few values are computed once and looked up, because the last bit of a
+    sine can differ between the machines of a cluster.
+    """
+    angles = {i: i / period * 2 * math.pi for i in range(1, period + 1)}
+    return tuple(lookup(ordinal, {i: f(angle) for i, angle in angles.items()}, "double") for f in (math.sin, math.cos))
 
 
 def interval_label(lo: float, hi: float) -> str:

@@ -99,8 +99,7 @@ def random_forest(weighted: bool = True, checkpoint: bool = True) -> RandomFores
 
 def boosted_trees(max_depth: int = 8) -> GBTClassifier:
     params = dict(BOOSTING, maxDepth=max_depth)
-    return GBTClassifier(featuresCol="features", labelCol="y", cacheNodeIds=True, checkpointInterval=10,
-                         **params)
+    return GBTClassifier(featuresCol="features", labelCol="y", cacheNodeIds=False, **params)
 
 
 def fit_pipeline(train: DataFrame, estimator, features: list[str] | None = None) -> PipelineModel:

@@ -18,6 +18,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,8 +61,10 @@ def fit_and_score(family: str, candidate: classifiers.Candidate, train: DataFram
 
 
 def accuracy_of(scored: DataFrame, truth: DataFrame, key: str = "row_key") -> float:
-    joined = scored.join(truth.select(key, F.col("y").alias("label")), key)
-    return joined.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+    """Share of the rows of ``truth`` predicted right; a row that a model cannot score counts as predicted 0."""
+    joined = truth.select(key, F.col("y").alias("label")).join(scored, key, "left")
+    right = F.col("label") == F.coalesce("prediction", F.lit(0))
+    return joined.agg(F.avg(right.cast("double"))).first()[0]
 
 
 def cross_validate(spark: SparkSession, folded: DataFrame, families: list[str] | None = None,
@@ -109,16 +112,35 @@ def best_candidates(cv: DataFrame) -> DataFrame:
             .select("model", "candidate", "params", "cv_accuracy"))
 
 
-def refit_and_score(spark: SparkSession, best: DataFrame, train: DataFrame, test: DataFrame,
-                    key: str = "row_key") -> DataFrame:
-    """Probability of y = 1 for every test row under each family's best candidate refit on ``train``."""
+def chosen_candidates(best: DataFrame) -> dict[str, classifiers.Candidate]:
     chosen = {r.model: r.candidate for r in best.collect()}
+    return {family: next(c for c in classifiers.GRIDS[family] if c.candidate == number) for family, number in chosen.items()}
+
+
+def refit(best: DataFrame, train: DataFrame, folder: str) -> None:
+    """Fit each family's best candidate on all of ``train`` and save it under ``folder``; k-NN needs only the rows."""
+    chosen = {family: c for family, c in chosen_candidates(best).items() if family != "knn"}
+    with ThreadPoolExecutor(max_workers=max(1, len(chosen))) as pool:
+        list(pool.map(lambda f: classifiers.fit_family(f, train, chosen[f]).write().overwrite().save(f"{folder}/{f}"), chosen))
+
+
+def refit_scores(best: DataFrame, train: DataFrame, test: DataFrame, folder: str, key: str = "row_key") -> DataFrame:
+    """Probability of y = 1 for every test row under the models that ``refit`` saved.
+
+    A row that a model cannot score, because a feature is missing, gets the
+    share of positives among the training rows.
+    """
+    chosen = chosen_candidates(best)
+    share = train.agg(F.avg(F.col("y").cast("double"))).first()[0]
 
     def run(family):
-        cand = next(c for c in classifiers.GRIDS[family] if c.candidate == chosen[family])
-        scored = fit_and_score(family, cand, train, test, key)
-        return scored.select(F.lit(family).alias("model"), F.col(key).alias("contact_id"),
-                             F.col("score").alias("probability"))
+        if family == "knn":
+            scored = knn_probabilities(train, test, chosen[family].settings.get("n_neighbors", 15), key)
+        else:
+            scored = classifiers.score(PipelineModel.load(f"{folder}/{family}"), test, key)
+        return test.select(key).join(scored, key, "left").select(
+            F.lit(family).alias("model"), F.col(key).alias("contact_id"),
+            F.coalesce("score", F.lit(share)).alias("probability"))
 
     with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
         parts = list(pool.map(run, [f for f in classifiers.FAMILIES if f in chosen]))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from termsight.session import ship_package
 
-MOMENT_SCHEMA = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+MOMENT_SCHEMA = ("i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double, "
+                 "lox double, hix double, loy double, hiy double")
 
 
 def _fold(columns: list[str], shifts: list[float], complete_rows: bool):
@@ -27,6 +28,7 @@ def _fold(columns: list[str], shifts: list[float], complete_rows: bool):
 
     def fold(batches):
         acc = np.zeros((6, k, k))
+        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
         for pdf in batches:
             x = pdf[columns].to_numpy(dtype=np.float64, na_value=np.nan) - shift
             m = ~np.isnan(x)
@@ -42,10 +44,15 @@ def _fold(columns: list[str], shifts: list[float], complete_rows: bool):
             acc[3] += sxx
             acc[4] += sxx.T
             acc[5] += x0.T @ x0
+            for i in range(k):
+                both = m & m[:, i:i + 1]
+                low[i] = np.minimum(low[i], np.where(both, x[:, i:i + 1], np.inf).min(axis=0, initial=np.inf))
+                high[i] = np.maximum(high[i], np.where(both, x[:, i:i + 1], -np.inf).max(axis=0, initial=-np.inf))
         ii, jj = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
         yield pd.DataFrame({"i": ii.ravel().astype(np.int32), "j": jj.ravel().astype(np.int32),
                             "n": acc[0].ravel(), "sx": acc[1].ravel(), "sy": acc[2].ravel(),
-                            "sxx": acc[3].ravel(), "syy": acc[4].ravel(), "sxy": acc[5].ravel()})
+                            "sxx": acc[3].ravel(), "syy": acc[4].ravel(), "sxy": acc[5].ravel(),
+                            "lox": low.ravel(), "hix": high.ravel(), "loy": low.T.ravel(), "hiy": high.T.ravel()})
     return fold
 
 
@@ -59,14 +66,20 @@ def pairwise_moments(df: DataFrame, columns: list[str], complete_rows: bool = Fa
     mins = values.agg(*[F.min(c).alias(c) for c in columns]).first()
     shifts = [mins[c] for c in columns]
     sums = (values.mapInPandas(_fold(columns, shifts, complete_rows), MOMENT_SCHEMA)
-            .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]]))
+            .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]],
+                                    *[F.min(c).alias(c) for c in ["lox", "loy"]], *[F.max(c).alias(c) for c in ["hix", "hiy"]]))
     return sums, shifts
 
 
 def centred(sums: DataFrame) -> DataFrame:
-    """Add n-scaled central moments: vx = n sxx - sx^2, vy likewise, cxy = n sxy - sx sy."""
+    """Add n-scaled central moments: vx = n sxx - sx^2, vy likewise, cxy = n sxy - sx sy.
+
+    ``varies`` tells whether both columns take more than one value over the
+    pair's rows; rounding can leave a constant column a tiny variance.
+    """
     n, sx, sy = F.col("n"), F.col("sx"), F.col("sy")
     return sums.select("i", "j", n.cast("bigint").alias("n"),
                        (n * F.col("sxx") - sx * sx).alias("vx"),
                        (n * F.col("syy") - sy * sy).alias("vy"),
-                       (n * F.col("sxy") - sx * sy).alias("cxy"))
+                       (n * F.col("sxy") - sx * sy).alias("cxy"),
+                       ((F.col("lox") < F.col("hix")) & (F.col("loy") < F.col("hiy"))).alias("varies"))

@@ -23,7 +23,7 @@ def correlation_matrix(df: DataFrame, columns: list[str], x_name: str = "x_colum
     """
     sums, _ = comoments.pairwise_moments(df, columns)
     m = comoments.centred(sums)
-    ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    ok = (F.col("n") >= 2) & F.col("varies") & (F.col("vx") > 0) & (F.col("vy") > 0)
     r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
         F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))))
     names = F.array(*[F.lit(c) for c in columns])

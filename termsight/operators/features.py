@@ -109,7 +109,7 @@ def target_statistic(method: str, label: str = "y") -> Column:
         return F.when(2 * k > n, 1.0).when(2 * k < n, 0.0).when(n > 0, 0.5)
     if method == "std":
         return F.when(n > 1, F.sqrt((k * (n - k)).cast("double") / (n * (n - 1)).cast("double")))
-    raise ValueError(f"Incorrect method supplied: '{method}'. Must be one of 'mean', 'median', 'std'")
+    raise ValueError(f"unknown target statistic {method!r}; choose from {', '.join(TARGET_METHODS)}")
 
 
 def target_statistics(df: DataFrame, columns: list[str] | None = None, label: str = "y",
@@ -125,23 +125,14 @@ def target_statistics(df: DataFrame, columns: list[str] | None = None, label: st
             .agg(F.count(F.lit(1)).alias("n"), target_statistic(method, label).alias("te")))
 
 
-MAX_BROADCAST_VOCABULARY = 100_000
-
-
 def attach_target_encodings(df: DataFrame, stats: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Add ``<column>_te`` from a (column_name, value, te) table; unseen or null values give null.
 
-    The statistics table is collected when it has at most
-    ``MAX_BROADCAST_VOCABULARY`` rows, which proves it small enough to
-    broadcast; a larger vocabulary is joined with a shuffle instead.
+    The statistics are joined without a hint: the planner knows or measures
+    their size and broadcasts them where that pays.
     """
     cols = columns or schema.TARGET_ENCODED
-    spark = df.sparkSession
-    small = stats.select("column_name", "value", "te").limit(MAX_BROADCAST_VOCABULARY + 1).collect()
-    if len(small) <= MAX_BROADCAST_VOCABULARY:
-        table = F.broadcast(spark.createDataFrame(small, "column_name string, value string, te double"))
-    else:
-        table = stats.select("column_name", "value", "te")
+    table = stats.select("column_name", "value", F.col("te").cast("double").alias("te"))
     out = df
     for c in cols:
         enc = table.where(F.col("column_name") == c).select(

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_SERIES = 10_000
-
 
 def bin_index(x, lo, hi, bins: int):
     """least(floor((x - lo) * B / (hi - lo)), B - 1): the last bin includes the maximum."""
@@ -24,9 +22,9 @@ def histogram(long: DataFrame, series: str, value: str, bins: int,
     """(series, bin, bin_lo, bin_hi, n) for every bin of every series with a non-null value.
 
     A constant series is widened by 0.5 on each side.  The ranges table has
-    one row per series and is broadcast only when its size is bounded:
-    ``series_bound`` states a bound the caller knows (such as the number of
-    unpivoted columns); without one the series are counted first.
+    one row per series.  It is broadcast where the caller knows a bound on the
+    number of series, ``series_bound`` (such as the number of unpivoted
+    columns); otherwise the planner chooses the join.
     """
     vals = long.where(F.col(value).isNotNull()).select(series, F.col(value).cast("double").alias("_x"))
     raw = vals.groupBy(series).agg(F.min("_x").alias("_min"), F.max("_x").alias("_max"))
@@ -34,10 +32,7 @@ def histogram(long: DataFrame, series: str, value: str, bins: int,
     ranges = raw.select(series,
                         F.when(equal, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
                         F.when(equal, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"))
-    n_series = series_bound if series_bound is not None else ranges.count()
-    if n_series > MAX_SERIES:
-        raise ValueError(f"{n_series} series exceed the {MAX_SERIES} a histogram job handles at once")
-    small = F.broadcast(ranges)
+    small = F.broadcast(ranges) if series_bound is not None else ranges
     counts = (vals.join(small, series)
               .select(series, bin_index(F.col("_x"), F.col("_lo"), F.col("_hi"), bins).alias("bin"))
               .groupBy(series, "bin").agg(F.count(F.lit(1)).cast("bigint").alias("n")))

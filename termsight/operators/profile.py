@@ -8,14 +8,14 @@ aggregated tables (one row per category value) are ever ranked or joined.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsight import schema
 from termsight.functions import recode
 
-MAX_ONE_HOT_LEVELS = 1_000
-
 
 def contact_bins(distinct: DataFrame, key: str = "contact_id") -> DataFrame:
     """Age group and call-count group of every contact, as right-closed interval labels."""
@@ -169,15 +169,31 @@ def age_gated_duration_bins(distinct: DataFrame, key: str = "contact_id") -> Dat
 
 
 def one_hot(df: DataFrame, column: str = "job") -> DataFrame:
-    """Append ``<column>_<value>`` 0/1 columns for every distinct non-null value, sorted.
+    """Append a 0/1 column for every distinct non-null value of ``column``, in sorted order.
 
-    The levels are collected to build the projection, so they are bounded:
-    more than ``MAX_ONE_HOT_LEVELS`` distinct values is an error, not a silent cap.
+    Each value names its column (see ``indicator_names``), so the values are
+    collected: the result is as wide as the column has values.
     """
-    levels = [r[0] for r in (df.where(F.col(column).isNotNull()).select(F.col(column).cast("string"))
-                             .distinct().orderBy(column).limit(MAX_ONE_HOT_LEVELS + 1).collect())]
-    if len(levels) > MAX_ONE_HOT_LEVELS:
-        raise ValueError(f"{column} has more than {MAX_ONE_HOT_LEVELS} levels; one-hot columns would not fit")
+    levels = [r[0] for r in (df.where(F.col(column).isNotNull()).select(F.col(column).cast("string").alias("v"))
+                             .distinct().orderBy("v").collect())]
     src = F.col(column).cast("string")
-    return df.select("*", *[F.coalesce((src == F.lit(v)).cast("int"), F.lit(0)).alias(f"{column}_{v}")
-                            for v in levels])
+    return df.select("*", *[F.coalesce((src == F.lit(v)).cast("int"), F.lit(0)).alias(name)
+                            for v, name in zip(levels, indicator_names(column, levels, df.columns))])
+
+
+def indicator_names(column: str, levels: list[str], taken: list[str]) -> list[str]:
+    """``<column>_<value>`` with only letters, digits and underscores, so that every column can be selected by name.
+
+    Values that would share a name, letter case aside, are numbered from 2 in their order.
+    """
+    used = {name.lower() for name in taken}
+    names = []
+    for level in levels:
+        base = name = f"{column}_{re.sub('[^0-9A-Za-z_]', '_', level)}"
+        number = 1
+        while name.lower() in used:
+            number += 1
+            name = f"{base}_{number}"
+        used.add(name.lower())
+        names.append(name)
+    return names

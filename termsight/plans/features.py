@@ -9,7 +9,6 @@ repeating the de-duplication shuffle.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from termsight import schema
 from termsight.operators import features, ranking, scaling
 from termsight.plans.contacts import distinct_contacts
-from termsight.session import read_stored, storage_root, write_and_read
+from termsight.session import job_dir, read_stored, storage_root, write_and_read
 from termsight.sources import tables
 
 FEATURE_VERSION = "features-v1"
@@ -36,20 +35,24 @@ def engineered(spark: SparkSession, data_dir: str) -> features.Split:
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid distinct contacts recoded into the model's numeric features (target means aside)."""
-    return engineered(spark, data_dir).accepted.select(*ENGINEERED_COLUMNS)
+    """Valid distinct contacts recoded into the model's numeric features (target means aside).
+
+    All rows are written once, partitioned by status: the quarantined ones stay
+    there with their reason.
+    """
+    out = job_dir(spark, "engineered_contacts")
+    flagged = write_and_read(features.engineer_with_status(distinct_contacts(spark, data_dir)), out, partition_by=["status"])
+    return flagged.where("status = 'accepted'").select(*ENGINEERED_COLUMNS)
 
 
-def _input_fingerprint(data_dir: str, names: list[str]) -> str:
+def _input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """Changes when a file of the tables is added, removed or replaced, on any storage that Spark reads."""
     h = hashlib.sha1(FEATURE_VERSION.encode())
     for name in names:
         path = tables.table_path(data_dir, name)
-        h.update(os.path.abspath(path).encode())
-        try:
-            st = os.stat(path)
-            h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
-        except OSError:
-            pass
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+                 .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file")))
+        h.update(f"{path}:{files.agg(F.count('*'), F.sum('file')).first()}".encode())
     return h.hexdigest()[:16]
 
 
@@ -83,7 +86,7 @@ def quarantined_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_store_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder of the stored tables derived from this version of the contact table."""
-    return f"{storage_root(spark)}/feature_store/{_input_fingerprint(data_dir, [tables.CONTACTS])}"
+    return f"{storage_root(spark)}/feature_store/{_input_fingerprint(spark, data_dir, [tables.CONTACTS])}"
 
 
 def prepared_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import tempfile
 import threading
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOT_KEY = "termsight.localStorageRoot"
@@ -129,8 +130,10 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path`` if a completed write left one there, else None."""
+    """The Parquet table at ``path`` if a write left one there, else None; storage errors are raised."""
     try:
         return spark.read.parquet(path)
-    except Exception:  # a missing or unreadable table means "not stored yet"
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or none with files
+            return None
+        raise

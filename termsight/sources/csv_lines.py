@@ -34,7 +34,7 @@ def canonical(c: Column) -> Column:
 
 def parse_contact_lines(lines: DataFrame) -> Split:
     """Typed contact rows from extract lines, and the quarantined lines with a reason."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     clean = lines.select("file_name", "line_no", text.alias("text"))
     headers = (clean.groupBy("file_name")
                .agg(F.min_by("text", "line_no").alias("_raw_header"), F.min("line_no").alias("header_no"))

@@ -40,8 +40,20 @@ def test_one_hot_levels_and_zeros(spark):
     df = spark.createDataFrame([(1, "admin."), (2, "Admin."), (3, None), (4, "admin.")], "id long, job string")
     from termsight.operators import profile
     out = profile.one_hot(df, "job").orderBy("id").toPandas()
-    assert list(out.columns) == ["id", "job", "job_Admin.", "job_admin."]
-    assert out["job_admin."].tolist() == [1, 0, 0, 1] and out["job_Admin."].tolist() == [0, 1, 0, 0]
+    assert list(out.columns) == ["id", "job", "job_Admin_", "job_admin__2"]
+    assert out["job_admin__2"].tolist() == [1, 0, 0, 1] and out["job_Admin_"].tolist() == [0, 1, 0, 0]
+
+
+def test_one_hot_keeps_every_level_and_every_column_can_be_selected(spark):
+    # Made-up levels: many, and some whose names differ only in characters that names cannot hold.
+    levels = [f"level {i}" for i in range(1_100)] + ["a-b", "a.b", "a`b", "A b"]
+    df = spark.createDataFrame([(v,) for v in levels], "job string")
+    from termsight.operators import profile
+    out = profile.one_hot(df, "job")
+    assert len(out.columns) == 1 + len(levels)
+    assert all(len(out.select(name).columns) == 1 for name in out.columns)
+    sums = out.where("job in ('a-b', 'a.b', 'a`b', 'A b')").groupBy().sum("job_A_b", "job_a_b_2", "job_a_b_3", "job_a_b_4").first()
+    assert list(sums) == [1, 1, 1, 1]
 
 
 def test_eda_report_sections(spark, tiny_dir):

@@ -59,3 +59,13 @@ def test_scoring_requests_reasons(spark):
     assert acc[1].credit_default == 8.5 and acc[1].emp_var_rate == 1.5
     why = {r.request_id: r.reason for r in step.rejected.collect()}
     assert why == {3: "missing key age", 4: "null value age", 5: "non-number value age", 6: "not JSON"}
+
+
+def test_only_a_single_json_object_is_accepted(spark):
+    # Deliberately malformed bodies around a good one.
+    good = "{" + ", ".join(f'"{k}": 1.5' for k in scoring_json.MESSAGE_KEYS) + "}"
+    bodies = [good, good.replace('"', "'"), good + " trailing", good + good, good + "," + good, f"[{good}]", "", "null"]
+    req = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string").withColumn("received_at", F.current_timestamp())
+    step = scoring_json.parse_requests(req)
+    assert [r.request_id for r in step.accepted.collect()] == [0]
+    assert {r.request_id: r.reason for r in step.rejected.collect()} == {i: "not JSON" for i in range(1, len(bodies))}

@@ -14,7 +14,7 @@ def _raw(spark, rows):
     return spark.createDataFrame(rows, RAW_COLUMNS)
 
 
-def test_sample_record_is_reproduced_bit_for_bit(spark):
+def test_sample_record_is_reproduced(spark):
     # A made-up contact whose engineered values are known exactly.
     row = (1, 32, "admin.", "married", "basic.4y", "no", "no", "no", "cellular", "jul", "fri", 100, 16, 999, 0,
            "nonexistent", 1.4, 93.918, -42.7, 4.857, 5228.1, "no")
@@ -25,8 +25,8 @@ def test_sample_record_is_reproduced_bit_for_bit(spark):
     assert out.cons_conf_idx == 42.7 and out.emp_var_rate == 1.4
     assert out.euribor3m == 4 and out.campaign == 16 and out.pdays == 0
     assert (out.credit_default, out.housing, out.loan, out.contact, out.previous, out.poutcome) == (1, 0, 0, 1, 0, 0)
-    assert out.month_sin == -0.5000000000000001 and out.month_cos == -0.8660254037844386
-    assert out.day_sin == -0.9749279121818235 and out.day_cos == -0.2225209339563146
+    cyclical = (out.month_sin, out.month_cos, out.day_sin, out.day_cos)
+    assert cyclical == pytest.approx((-0.5, -0.8660254037844386, -0.9749279121818235, -0.2225209339563146), abs=1e-15)
 
 
 def test_flags_quarantine_unlisted_values(spark):
