@@ -4,13 +4,12 @@ Forward filtering sums the probability of all ways to reach each character;
 backward sampling then draws one piece at a time from the end, which yields
 every segmentation with exactly its probability.  No piece crosses from a word
 into the next space, so each word with its leading spaces is a lattice of its
-own, and words that recur are filtered once.
+own; all different words of a batch are filtered side by side, once each.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +22,10 @@ from termsight.llm.arrow_columns import append_columns, texts_of
 
 SPACE_MARK = "▁"
 SEGMENT = re.compile(r"\n| +[^ \n]*|[^ \n]+")
-#: The first so many distinct segments keep their lattices, which covers common words; later ones last for one call.
-KEPT_SEGMENTS = 200_000
 
 
 class PieceLattices:
-    """Filtered lattices of text segments, kept as flat arrays of edges sorted by their end node.
+    """Filters and samples the lattices of text segments.
 
     Pieces are weighted by Zipf's law over their order in the vocabulary, which
     holds them by falling frequency, raised to the power ``sharpness``: larger
@@ -39,115 +36,130 @@ class PieceLattices:
 
     def __init__(self, model_path: str, sharpness: float = 1.0):
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+        self.size = model.get_piece_size()
         self.spelling: list[bytes] = []
-        pieces: dict[str, tuple[int, float]] = {}
-        self.bytes: dict[int, int] = {}
-        for number in range(model.get_piece_size()):
+        self.pieces: dict[str, int] = {}
+        self.byte_pieces = np.zeros(256, dtype=np.int32)
+        for number in range(self.size):
             piece = model.id_to_piece(number)
             if model.is_byte(number):
                 value = int(piece[3:5], 16)
-                self.bytes[value] = number
+                self.byte_pieces[value] = number
                 self.spelling.append(bytes([value]))
                 continue
             plain = piece.replace(SPACE_MARK, " ")
             usable = not (model.is_control(number) or model.is_unknown(number) or model.is_unused(number))
             if usable and " " not in plain.lstrip(" ") and "\n" not in plain:
-                pieces[plain] = number, (number + 1.0) ** -sharpness
+                self.pieces[plain] = number
             self.spelling.append(plain.encode() if usable else b"")
-        self.longest = max(map(len, pieces))
-        #: Every end of a piece, with the piece's id and weight where it is a whole piece and None where it is not.
-        self.ends: dict[str, tuple[int, float] | None] = {p[i:]: None for p in pieces for i in range(len(p))} | pieces
-        self.kept: dict[str, int] = {}
-        self.nodes = 0
-        self.reach, self.piece, self.previous = array("d"), array("i"), array("i")
-
-    def _last_nodes(self, segments: list[list[str]]) -> list[int]:
-        """The end node of each segment's lattice; lattices that do not fit the kept ones are dropped at the next call."""
-        if len(self.kept) >= KEPT_SEGMENTS:
-            self.nodes, edges = self.full
-            for column in (self.reach, self.piece, self.previous):
-                del column[edges:]
-        passing: dict[str, int] = {}
-        kept, out = self.kept, []
-        for segment in (s for found in segments for s in found):
-            node = kept.get(segment)
-            if node is None:
-                node = passing.get(segment)
-                if node is None:
-                    node = self._filter(segment)
-                    if len(kept) < KEPT_SEGMENTS:
-                        kept[segment] = node
-                        self.full = self.nodes, len(self.reach)
-                    else:
-                        passing[segment] = node
-            out.append(node)
-        return out
-
-    def _filter(self, segment: str) -> int:
-        get, longest = self.ends.get, self.longest
-        add_piece, add_previous = self.piece.append, self.previous.append
-        mass, nodes = [1.0], [-1]
-        for end in range(1, len(segment) + 1):
-            total, sums, start = 0.0, [], end - 1
-            while start >= 0:
-                found = get(segment[start:end], False)
-                if found:
-                    total += mass[start] * found[1]
-                    sums.append(total)
-                    add_piece(found[0])
-                    add_previous(nodes[start])
-                elif found is False:
-                    break
-                start -= 1
-            if total:
-                node = self.nodes
-                self.reach.extend([node + s / total for s in sums[:-1]])
-                self.reach.append(node + 1.0)
-                self.nodes += 1
-            else:
-                total, node = mass[end - 1] * 1e-9, nodes[end - 1]
-                for value in segment[end - 1].encode():
-                    self.piece.append(self.bytes[value])
-                    self.previous.append(node)
-                    node = self.nodes
-                    self.reach.append(node + 1.0)
-                    self.nodes += 1
-            mass.append(total)
-            nodes.append(node)
-            if total < 1e-150:  # only ratios within reach of the next pieces matter
-                for i in range(max(0, end - longest), end + 1):
-                    mass[i] *= 1e150
-        return nodes[-1]
+        self.longest = max(map(len, self.pieces))
+        #: By piece id; the last one stands for "no piece".
+        self.weights = np.r_[np.arange(1.0, self.size + 1) ** -sharpness, 0.0]
+        self._build_prefix_tree()
+
+    def _build_prefix_tree(self) -> None:
+        """Steps from prefix to longer prefix, as sorted keys of prefix number and character number."""
+        letters = sorted(set("".join(self.pieces)))
+        self.letter = np.zeros(0x110000, dtype=np.int64)
+        self.letter[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+        self.letters = len(letters) + 1
+        numbers, steps = {"": 0}, {}
+        for piece in self.pieces:
+            for end in range(1, len(piece) + 1):
+                if piece[:end] not in numbers:
+                    numbers[piece[:end]] = len(numbers)
+                    steps[numbers[piece[:end - 1]] * self.letters + int(self.letter[ord(piece[end - 1])])] = numbers[piece[:end]]
+        self.steps = np.array(sorted(steps))
+        self.leads_to = np.array([steps[key] for key in self.steps.tolist()])
+        self.piece_at = np.array([self.pieces.get(prefix, -1) for prefix in numbers], dtype=np.int32)
+
+    def _pieces_by_end(self, codes: np.ndarray) -> np.ndarray:
+        """Row ``e``, column ``n``: the piece that spells the ``n + 1`` characters before position ``e``, or -1."""
+        found = np.full((len(codes) + 1, self.longest), -1, dtype=np.int32)
+        letter = self.letter[codes]
+        start, prefix = np.flatnonzero(letter), 0
+        for length in range(self.longest):
+            here = start + length
+            key = prefix * self.letters + letter[here]
+            step = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+            known = self.steps[step] == key
+            start, prefix = start[known], self.leads_to[step[known]]
+            found[start + length + 1, length] = self.piece_at[prefix]
+        return found
+
+    def _filter(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """First and last position of each segment and, by position, the pieces that end there and their summed shares.
+
+        A line feed, which is in no piece, follows each segment and keeps it
+        apart from the next.  Where no piece ends, the vocabulary's size plus
+        the last character's code point stands for that character.
+        """
+        margin = self.longest
+        codes = np.frombuffer(("\n" * margin + "\n".join(segments) + "\n").encode("utf-32-le"), dtype=np.uint32)
+        lengths = np.fromiter(map(len, segments), dtype=np.int64, count=len(segments))
+        first = margin + np.cumsum(lengths + 1) - lengths - 1
+        pieces = self._pieces_by_end(codes)
+        shares = np.ones(pieces.shape, dtype=np.float32)
+        mass = np.ones(len(pieces))
+        back = np.arange(1, self.longest + 1)
+        by_length = np.argsort(-lengths, kind="stable")
+        starts, reaching = first[by_length], np.searchsorted(-lengths[by_length], -np.arange(lengths.max(initial=0) + 1), side="right")
+        for depth in range(1, len(reaching)):
+            end = starts[:reaching[depth]] + depth
+            before = end[:, None] - back
+            sums = np.cumsum(self.weights[pieces[end]] * mass[before], axis=1)
+            total = sums[:, -1]
+            unknown = np.flatnonzero(total == 0)
+            if len(unknown):
+                at = end[unknown]
+                pieces[at, 0] = self.size + codes[at - 1]
+                sums[unknown] = total[unknown] = mass[at - 1] * 1e-9
+            shares[end] = sums / total[:, None]
+            mass[end] = total
+            if depth % self.longest == 0:  # only ratios within reach of the next pieces matter
+                mass[before] /= total[:, None]
+                mass[end] = 1.0
+        return first, first + lengths, pieces, shares
 
     def sample(self, texts: list[str], seeds: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """One segmentation per text: all piece ids in order, and the number of ids per text."""
-        segments = [SEGMENT.findall(text) for text in texts]
-        per_text = np.array([len(s) for s in segments], dtype=np.int64)
-        state = np.array(self._last_nodes(segments), dtype=np.int64)
-        reach, piece, previous = (np.frombuffer(column, kind) if len(column) else np.empty(0, kind)
-                                  for column, kind in ((self.reach, "f8"), (self.piece, "i4"), (self.previous, "i4")))
-        place = np.arange(len(state)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+        found = [SEGMENT.findall(text) for text in texts]
+        per_text = np.array([len(s) for s in found], dtype=np.int64)
+        numbers: dict[str, int] = {}
+        segment = np.array([numbers.setdefault(s, len(numbers)) for part in found for s in part], dtype=np.int64)
+        first, last, pieces, shares = self._filter(list(numbers))
+        place = np.arange(len(segment)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
         stream = _mixed(np.repeat(np.array(seeds, dtype=np.uint64), per_text) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        # In the order of their nodes, neighbouring draws look into the same stretch of edges.
-        active, drawn, step = np.argsort(state, kind="stable"), [], 0
-        state = state[active]
+        # In the order of their segments, neighbouring draws look into the same rows.
+        active, drawn, step = np.argsort(segment, kind="stable"), [], 0
+        stop, position = first[segment[active]], last[segment[active]]
         while len(active):
-            # 24 random bits stay exact next to any node number.
-            chance = (_mixed(stream[active] + np.uint64(step)) >> np.uint64(40)).astype(np.float64) / (1 << 24)
-            edge = np.searchsorted(reach, state + chance, side="right")
-            drawn.append((active, piece[edge]))
-            state = previous[edge].astype(np.int64)
-            active, state = active[state >= 0], state[state >= 0]
+            chance = (_mixed(stream[active] + np.uint64(step)) >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
+            length = np.count_nonzero(shares[position] <= chance[:, None], axis=1)
+            drawn.append((active, pieces[position, length]))
+            position = position - length - 1
+            left = position > stop
+            active, stop, position = active[left], stop[left], position[left]
             step += 1
         sizes = np.zeros(len(stream), dtype=np.int64)
         for at, _ in drawn:
             sizes[at] += 1
         ends = np.cumsum(sizes)
-        ids = np.empty(int(ends[-1]) if len(ends) else 0, dtype=np.int32)
-        for back, (at, found) in enumerate(drawn, start=1):
-            ids[ends[at] - back] = found
-        text_ends = np.r_[0, ends][np.cumsum(per_text)]
-        return ids, np.diff(np.r_[0, text_ends])
+        ids = np.empty(int(sizes.sum()), dtype=np.int32)
+        for back, (at, piece) in enumerate(drawn, start=1):
+            ids[ends[at] - back] = piece
+        ids, ends = self._spell_unknown(ids, np.r_[0, ends][np.r_[0, np.cumsum(per_text)]])
+        return ids, np.diff(ends)
+
+    def _spell_unknown(self, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``ids`` with byte pieces for characters without a piece, and the ``ends`` moved accordingly."""
+        unknown = ids >= self.size
+        characters = [chr(code) for code in (ids[unknown] - self.size).tolist()]
+        width = np.ones(len(ids), dtype=np.int64)
+        width[unknown] = [len(c.encode()) for c in characters]
+        spelled = np.repeat(ids, width)
+        spelled[np.repeat(unknown, width)] = self.byte_pieces[np.frombuffer("".join(characters).encode(), dtype=np.uint8)]
+        return spelled, np.r_[0, np.cumsum(width)][ends]
 
     def decode(self, ids: list[int]) -> str:
         spelling = self.spelling

@@ -21,10 +21,10 @@ def all_segmentations(lattices, word):
         return {(): 1.0}
     out = {}
     for end in range(1, len(word) + 1):
-        found = lattices.ends.get(word[:end])
-        if found:
+        piece = lattices.pieces.get(word[:end])
+        if piece is not None:
             for rest, weight in all_segmentations(lattices, word[end:]).items():
-                out[(found[0], *rest)] = found[1] * weight
+                out[(piece, *rest)] = lattices.weights[piece] * weight
     return out
 
 
