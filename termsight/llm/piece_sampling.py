@@ -108,12 +108,12 @@ class PieceLattices:
             end = starts[:reaching[depth]] + depth
             before = end[:, None] - back
             sums = np.cumsum(self.weights[pieces[end]] * mass[before], axis=1)
-            total = sums[:, -1]
+            total = sums[:, -1]  # a view, so it follows what is set below
             unknown = np.flatnonzero(total == 0)
             if len(unknown):
                 at = end[unknown]
                 pieces[at, 0] = self.size + codes[at - 1]
-                sums[unknown] = total[unknown] = mass[at - 1] * 1e-9
+                sums[unknown] = mass[at - 1, None] * 1e-9
             shares[end] = sums / total[:, None]
             mass[end] = total
             if depth % self.longest == 0:  # only ratios within reach of the next pieces matter
