@@ -214,6 +214,9 @@ def decode_pieces(encoded: DataFrame, model_path: str, pieces: str = "piece_ids"
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         lattices = _lattices(name, 1.0)
-        return [pa.array([lattices.decode(ids or []) for ids in batch.column(pieces).to_pylist()], pa.string())]
+        lists = batch.column(pieces)
+        ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+        spans = zip(ends, ends[1:], lists.is_valid().to_pylist())
+        return [pa.array([lattices.decode(ids[start:end].tolist() if known else []) for start, end, known in spans], pa.string())]
 
     return append_columns(encoded, f"`{text}` string", compute)
