@@ -54,3 +54,17 @@ def test_round_trip_is_lossless_and_reproducible(spark, model_path):
     key = lambda r: (r.doc_id is None, r.doc_id, r.text or "", r.piece_ids)
     assert sorted(map(key, decoded), key=str) == sorted(map(key, again), key=str)
     assert sample_pieces(docs.limit(0), model_path).collect() == []
+
+
+def test_null_and_empty_arrays_spell_the_empty_text(spark, model_path):
+    ids = PieceLattices(model_path).sample(["two words"], [0])[0].tolist()
+    encoded = spark.createDataFrame([(1, None), (2, []), (3, ids), (4, None)], "doc_id long, piece_ids array<int>").coalesce(1)
+    assert {r.doc_id: r.decoded for r in decode_pieces(encoded, model_path).collect()} == {1: "", 2: "", 3: "two words", 4: ""}
+
+
+def test_characters_without_a_piece_are_spelled_in_bytes(model_path):
+    lattices = PieceLattices(model_path)
+    texts = ["\U0001f9ff\U0001f9ff \U0001f9fe", "", "a\U0001f9ff", "\n"]
+    ids, sizes = lattices.sample(texts, [1, 2, 3, 4])
+    ends = sizes.cumsum()
+    assert [lattices.decode(ids[end - n:end].tolist()) for end, n in zip(ends, sizes)] == texts
