@@ -29,6 +29,8 @@ from termsight.session import storage_root
 
 WEIGHT = "_weight"
 FAMILIES = ["logistic", "random_forest", "knn", "boosted_trees"]
+# Trees split on the order of values, which standardizing a feature keeps.
+SCALE_FREE = ["random_forest", "boosted_trees"]
 
 
 @dataclass
@@ -52,7 +54,8 @@ GRIDS = {
 FOREST = dict(numTrees=100, maxDepth=25, minInstancesPerNode=80, impurity="entropy",
               featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0, maxBins=64, maxMemoryInMB=1024,
               seed=11)
-BOOSTING = dict(maxIter=100, stepSize=0.3, maxDepth=8, minInfoGain=1e-6, lossType="logistic",
+# Of the least gains 3e-4, 1e-3, 3e-3, 1e-2 and 3e-2, this one ranked held-out training rows best.
+BOOSTING = dict(maxIter=100, stepSize=0.3, maxDepth=8, minInfoGain=3e-3, lossType="logistic",
                 subsamplingRate=1.0, featureSubsetStrategy="all", maxBins=64, seed=11)
 
 

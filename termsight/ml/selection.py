@@ -71,8 +71,8 @@ def cross_validate(spark: SparkSession, folded: DataFrame, families: list[str] |
                    key: str = "row_key") -> DataFrame:
     """One row per (model, candidate, fold) with the held-out accuracy.
 
-    All fits of all families share one pool of ``PARALLELISM`` threads, so
-    quick fits fill the gaps left by long boosting runs.
+    All fits of all families share one pool of ``PARALLELISM`` threads.  The
+    long boosting runs start first, so quick fits fill the gaps they leave.
     """
     folded = folded.persist()
     tasks = []
@@ -80,6 +80,7 @@ def cross_validate(spark: SparkSession, folded: DataFrame, families: list[str] |
         grid = classifiers.GRIDS[family]
         distinct = grid[:1] if family == "random_forest" else grid
         tasks += [(family, c, f) for c in distinct for f in range(N_FOLDS)]
+    tasks.sort(key=lambda task: task[0] != "boosted_trees")
 
     def run(task):
         family, cand, fold = task
@@ -118,7 +119,7 @@ def chosen_candidates(best: DataFrame) -> dict[str, classifiers.Candidate]:
 
 
 def refit(best: DataFrame, train: DataFrame, folder: str) -> None:
-    """Fit each family's best candidate on all of ``train`` and save it under ``folder``; k-NN needs only the rows."""
+    """Fit each listed family's candidate on all of ``train`` and save it under ``folder``; k-NN needs only the rows."""
     chosen = {family: c for family, c in chosen_candidates(best).items() if family != "knn"}
     with ThreadPoolExecutor(max_workers=max(1, len(chosen))) as pool:
         list(pool.map(lambda f: classifiers.fit_family(f, train, chosen[f]).write().overwrite().save(f"{folder}/{f}"), chosen))

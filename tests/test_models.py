@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termsight import schema
 from termsight.ml import classifiers
-from termsight.operators import metrics
+from termsight.operators import metrics, scaling
 from termsight.plans import models, scoring
 from termsight.plans.features import prepared_table
 from termsight.sources import scoring_json
@@ -92,3 +92,19 @@ def test_scoring_request_quality_counts(spark, small_dir):
     want = duckdb_result(small_dir, "_scoring_request_quality_counts")
     assert got.requests.sum() == want.requests.sum() and got.rejected.sum() == want.rejected.sum()
     assert len(got) == len(want)
+
+
+def test_trees_predict_alike_on_raw_and_standardized_features(spark, tiny_dir):
+    rows = classifiers.complete_rows(prepared_table(spark, tiny_dir)).select("contact_id", *schema.FEATURES, "y")
+    scaled = scaling.apply_standard_scaler(rows, scaling.fit_standard_scaler(rows, schema.NUMERIC_FEATURES))
+    for family in classifiers.SCALE_FREE:
+        raw, standardized = (
+            classifiers.score(classifiers.fit_family(family, t), t, "contact_id").toPandas()
+            .set_index("contact_id").score.sort_index() for t in (rows, scaled))
+        assert np.mean(np.abs(raw - standardized) < 1e-6) > 0.99, family
+
+
+def test_boosted_trees_rank_test_rows(spark, small_dir):
+    scored = models.boosted_trees(spark, small_dir)
+    truth = prepared_table(spark, small_dir).select("contact_id", F.col("y").alias("label"))
+    assert metrics.roc_auc(scored.join(truth, "contact_id")).first()[0] >= 0.65
