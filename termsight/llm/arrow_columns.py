@@ -14,13 +14,13 @@ SLICE_BYTES = 1 << 22
 
 
 def append_columns(df: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], Sequence[pa.Array]],
-                   keep: Sequence[str] | None = None) -> DataFrame:
+                   keep: Sequence[str] | None = None, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``df`` with the columns of ``schema`` (a DDL string), one array each from ``compute(batch)``.
 
     ``keep`` names the input columns to return (default: all).  An input column
     that shares its name with a computed one is replaced by it.  Rows keep
     their partition, so nothing is shuffled.  Batches of long texts are cut into
-    slices of about ``SLICE_BYTES``, which bounds what ``compute`` needs at once.
+    slices of about ``slice_bytes``, which bounds what ``compute`` needs at once.
     """
     ship_package(df.sparkSession)
     added = T.StructType.fromDDL(schema)
@@ -32,7 +32,7 @@ def append_columns(df: DataFrame, schema: str, compute: Callable[[pa.RecordBatch
 
     def run(batches):
         for batch in batches:
-            rows = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
+            rows = max(1, len(batch) * slice_bytes // max(1, batch.nbytes))
             for start in range(0, len(batch), rows):
                 part = batch.slice(start, rows)
                 arrays = [part.column(name) for name in kept] + list(compute(part))

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from termsight.llm.arrow_columns import append_columns, texts_of
 
 SPACE_MARK = "▁"
+#: A lattice takes over a hundred times the memory of its text, so texts are sampled in small slices.
+SLICE_BYTES = 1 << 20
 SEGMENT = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 
 
@@ -205,7 +207,7 @@ def sample_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", text: s
         ids, sizes = _lattices(name, sharpness).sample(texts_of(batch, text), seeds)
         return [pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.array(ids))]
 
-    return append_columns(docs, "piece_ids array<int>", compute)
+    return append_columns(docs, "piece_ids array<int>", compute, slice_bytes=SLICE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, pieces: str = "piece_ids", text: str = "decoded") -> DataFrame:
