@@ -1,7 +1,7 @@
 """Find benchmark passages in training texts with spaced-seed hashes that tolerate substituted words.
 
-A mask such as ``111101111`` hashes eight of nine neighbouring words and
-ignores the fifth, so a passage with a replaced word still shares hashes with
+A mask such as ``1101111`` hashes six of seven neighbouring words and
+ignores the third, so a passage with a replaced word still shares hashes with
 its source.  Masks slide over the benchmark and over every training text; equal
 hashes are joined, and each hit is verified word by word along its alignment.
 """
@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from termsight.llm.arrow_columns import texts_of
 from termsight.session import ship_package, storage_root, write_and_read
 
-#: 1 marks a word that counts, 0 one that is ignored.
-MASKS = ("111101111", "11011011011", "110010110111")
+#: 1 marks a word that counts, 0 one that is ignored.  Wherever 3 of 15 (or 2 of 13) words are replaced, one of these still fits.
+MASKS = ("1101111", "11100010011", "11000110101")
+#: The same for 2 of 10 words; more chance hits, so only items of fewer than ``LONG_ITEM`` words use them.
+SHORT_MASKS = ("1011011", "11100101", "110010011")
+LONG_ITEM, LEAST_ITEM = 13, 9
 FILTER_BITS = 26
 SLICE_BYTES = 1 << 20
 
@@ -59,10 +62,10 @@ def _slice_hashes(data: np.ndarray) -> np.ndarray:
 def seed_hashes(words: np.ndarray, masks: Sequence[str] = MASKS) -> tuple[np.ndarray, np.ndarray]:
     """``(position, hash)`` of every mask at every position where it fits."""
     at, hashes = [], []
-    for number, mask in enumerate(masks):
+    for mask in masks:
         n = len(words) - len(mask) + 1
         if n > 0:
-            total = np.full(n, number, dtype=np.uint64)
+            total = np.full(n, int(mask, 2), dtype=np.uint64)
             for k, flag in enumerate(mask):
                 if flag == "1":
                     total += words[k:k + n] * _FACTORS[k]
@@ -71,6 +74,10 @@ def seed_hashes(words: np.ndarray, masks: Sequence[str] = MASKS) -> tuple[np.nda
     return (np.concatenate(at), np.concatenate(hashes)) if at else (np.empty(0, np.int32), np.empty(0, np.uint64))
 
 
+def _item_seeds(words: np.ndarray, masks: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    return seed_hashes(words, masks if len(words) >= LONG_ITEM else SHORT_MASKS if len(words) >= LEAST_ITEM else ())
+
+
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                     item_key: str = "item_id", item_text: str = "text", masks: Sequence[str] = MASKS,
                     window: int = 15, min_equal: float = 0.8) -> DataFrame:
@@ -79,8 +86,9 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     An overlap is a stretch of ``window`` aligned words around a seed hit (the
     whole item if it is shorter) of which at least the share ``min_equal`` is
     equal.  ``n_equal`` is the largest number of equal words in such a stretch
-    and ``first_word`` the word of the document where it starts.  Items shorter
-    than every mask are too short to tell from chance and match nothing.  Null
+    and ``first_word`` the word of the document where it starts.  The default
+    masks miss no overlap at the default ``window`` and ``min_equal``.  Items of
+    fewer than ``LEAST_ITEM`` words are too short to tell from chance and match nothing.  Null
     and empty texts match nothing; rows with a null key take part and return
     that null.  Items with equal texts are reported under the smallest id.
 
@@ -96,7 +104,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     def item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [word_hashes(t) for t in texts_of(batch, "item_text")]
-            seeds = [seed_hashes(w, masks) for w in words]
+            seeds = [_item_seeds(w, masks) for w in words]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("item"), pa.array([w.tobytes() for w in words], pa.binary()),
                  pa.array([at for at, _ in seeds], pa.list_(pa.int32())),
@@ -110,6 +118,8 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
         item_rows, f"item {item_type}, item_words binary, item_at array<int>, seed array<long>"), f"{root}/items")
     seeds = items.select("item", F.explode(F.arrays_zip("item_at", "seed")).alias("s")).select("item", "s.item_at", "s.seed")
     present = spark.sparkContext.broadcast(_bit_filter(seeds))
+    if items.where(F.length("item_words").between(8 * LEAST_ITEM, 8 * LONG_ITEM - 1)).take(1):
+        masks += SHORT_MASKS
 
     regions = write_and_read(_suspect_regions(docs.select(F.col(key).alias("doc"), F.col(text).alias("body")),
                                               present, masks, window)

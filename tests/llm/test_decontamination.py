@@ -1,4 +1,7 @@
 import random
+from itertools import combinations
+
+import pytest
 
 from termsight.llm.decontamination import leaked_passages, word_hashes
 
@@ -40,6 +43,18 @@ def test_equals_sliding_every_item_along_every_text(spark):
     assert leaked_passages(docs, benchmark.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("n_words, n_replaced", [(15, 3), (13, 2), (12, 2), (10, 2), (9, 1)])
+def test_finds_copies_wherever_words_are_replaced(spark, n_words, n_replaced):
+    item = [f"w{j}" for j in range(n_words)]
+    placements = list(combinations(range(n_words), n_replaced))
+    docs = spark.createDataFrame(
+        [(i, " ".join(["before"] * 20 + ["other" if j in gone else w for j, w in enumerate(item)] + ["after"] * 20))
+         for i, gone in enumerate(placements)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.n_equal for r in leaked_passages(docs, benchmark).collect()}
+    assert found == dict.fromkeys(range(len(placements)), n_words - n_replaced)
+
+
 def test_words_hash_alike_wherever_they_stand():
     long = "x" * 3000
     one, two = word_hashes(f"Alpha, beta-{long}"), word_hashes(f"beta {long} (alpha)")
