@@ -85,12 +85,13 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
 
     An overlap is a stretch of ``window`` aligned words around a seed hit (the
     whole item if it is shorter) of which at least the share ``min_equal`` is
-    equal.  ``n_equal`` is the largest number of equal words in such a stretch
-    and ``first_word`` the word of the document where it starts.  The default
-    masks miss no overlap at the default ``window`` and ``min_equal``.  Items of
-    fewer than ``LEAST_ITEM`` words are too short to tell from chance and match nothing.  Null
-    and empty texts match nothing; rows with a null key take part and return
-    that null.  Items with equal texts are reported under the smallest id.
+    equal; words of the item beyond either end of the text count as unequal.
+    ``n_equal`` is the largest number of equal words in such a stretch and
+    ``first_word`` the first word of the document in it.  The default masks miss
+    no overlap at the default ``window`` and ``min_equal``.  Items of fewer than
+    ``LEAST_ITEM`` words are too short to tell from chance and match nothing.
+    Null and empty texts match nothing; rows with a null key take part and
+    return that null.  Items with equal texts are reported under the smallest id.
 
     Training hashes are first checked against a bit filter of fixed size
     (``2 ** FILTER_BITS`` bits) built from the benchmark, then joined exactly,
@@ -147,7 +148,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
         verify, f"doc {doc_type}, item {item_type}, first_word int, n_equal int")
     best = F.max(F.struct("n_equal", (-F.col("first_word")).alias("earlier"))).alias("best")
     return found.groupBy(F.col("doc").alias(key), F.col("item").alias(item_key)).agg(best).select(
-        key, item_key, (-F.col("best.earlier")).alias("first_word"), "best.n_equal")
+        key, item_key, F.greatest(F.lit(0), -F.col("best.earlier")).alias("first_word"), "best.n_equal")
 
 
 def _bit_filter(seeds: DataFrame) -> np.ndarray:
@@ -193,12 +194,15 @@ def _suspect_regions(docs: DataFrame, present, masks: Sequence[str], window: int
 
 def _best_window(words: np.ndarray, item: np.ndarray, shift: int, window: int,
                  min_equal: float) -> tuple[int, int] | None:
-    """``(first word, equal words)`` of the best stretch of ``words`` aligned with ``item``, or None below the threshold."""
+    """``(first word, equal words)`` of the best stretch of ``words`` aligned with ``item``, or None below the threshold.
+
+    The stretch may reach beyond ``words``, so its first word may be negative.
+    """
     window = min(window, len(item))
     start, end = max(0, shift), min(len(words), shift + len(item))
-    if end - start < window:
-        return None
-    equal = np.cumsum(np.r_[0, words[start:end] == item[start - shift:end - shift]])
+    same = np.zeros(len(item) + 1, dtype=np.int64)
+    same[start - shift + 1:end - shift + 1] = words[start:end] == item[start - shift:end - shift]
+    equal = np.cumsum(same)
     counts = equal[window:] - equal[:-window]
     best = int(np.argmax(counts))
-    return (start + best, int(counts[best])) if counts[best] >= min_equal * window else None
+    return (shift + best, int(counts[best])) if counts[best] >= min_equal * window else None

@@ -10,7 +10,8 @@ ITEMS = [(i, " ".join(f"w{i}x{j}" for j in range(n))) for i, n in enumerate([40,
 
 def plain_leaks(text, window=15, least=0.8):
     """Slide every item along the text and count equal words."""
-    words, found = (text or "").lower().split(), set()
+    beyond = [None] * window
+    words, found = [*beyond, *(text or "").lower().split(), *beyond], set()
     for item, passage in ITEMS:
         own = passage.lower().split()
         n = min(window, len(own))
@@ -55,6 +56,16 @@ def test_finds_copies_wherever_words_are_replaced(spark, n_words, n_replaced):
     assert found == dict.fromkeys(range(len(placements)), n_words - n_replaced)
 
 
+def test_finds_pieces_at_the_ends_of_a_text(spark):
+    item, noise = ITEMS[0][1].split(), ["noise"] * 30
+    texts = [item[9:21], item[-12:] + noise, noise + item[:12], item[9:21] + noise, noise + item[9:21], item[9:20], noise + item[:11]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(ITEMS[:1], "item_id long, text string")
+    found = {r.doc_id: (r.first_word, r.n_equal) for r in leaked_passages(docs, benchmark).collect()}
+    assert found.keys() == set(range(5)) and {n for _, n in found.values()} == {12}
+    assert [found[i][0] for i in range(4)] == [0, 0, 30, 0]
+
+
 def test_words_hash_alike_wherever_they_stand():
     long = "x" * 3000
     one, two = word_hashes(f"Alpha, beta-{long}"), word_hashes(f"beta {long} (alpha)")
