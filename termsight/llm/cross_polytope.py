@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from termsight.session import ship_package, storage_root, write_and_read
 
 SIGN_ROUNDS = 3
+#: Pairs of vectors scored at once.
+PAIRS = 1 << 14
 
 
 def rotate(vectors: np.ndarray, table: int, seed: int = 0) -> np.ndarray:
@@ -134,6 +136,21 @@ def _calibrated_probes(index: DataFrame, sample: np.ndarray, k: int, tables: int
     return math.ceil(needed)
 
 
+def _best_pairs(asks: np.ndarray, rows: np.ndarray, nodes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(ask, node, score)`` of the ``n`` best rows for each ask; equal scores go to the smaller node."""
+    rough = asks @ rows.T
+    # Every row that could reach the cut once both scores' rounding errors are allowed for.
+    slack = 4 * rows.shape[1] * np.finfo(float).eps * np.linalg.norm(asks, axis=1) * np.linalg.norm(rows, axis=1).max()
+    cut = np.partition(rough, len(rows) - n, axis=1)[:, len(rows) - n]
+    ask, row = np.nonzero(rough >= (cut - slack)[:, None])
+    # Summed row by row, a pair has the same score wherever it is found.
+    score = np.concatenate([(asks[ask[i:i + PAIRS]] * rows[row[i:i + PAIRS]]).sum(axis=1) for i in range(0, len(ask), PAIRS)])
+    order = np.lexsort((nodes[row], -score, ask))
+    place = np.arange(len(ask)) - np.searchsorted(ask, ask)
+    best = order[place < n]
+    return ask[best], nodes[row[best]], score[best]
+
+
 def _search(index: DataFrame, queries: DataFrame, k: int, tables: int, probes: int, seed: int, block: int) -> DataFrame:
     """``(query, node, score)``: the ``k + 1`` best distinct vectors of the buckets that each query visits."""
 
@@ -166,12 +183,10 @@ def _search(index: DataFrame, queries: DataFrame, k: int, tables: int, probes: i
             candidates, wanted = _matrix(rows.column("vector")), _matrix(asks.column("vector"))
             nodes, n = rows.column("node").to_numpy(), min(k + 1, len(rows))
             for start in range(0, len(wanted), 1024):
-                part = wanted[start:start + 1024]
-                top = np.argpartition(-(part @ candidates.T), n - 1, axis=1)[:, :n]
-                out["query"].append(np.repeat(asks.column("query").to_numpy()[start:start + 1024], n))
-                out["node"].append(nodes[top].ravel())
-                # Summed row by row, a pair has the same score wherever it is found.
-                out["score"].append((part[:, None] * candidates[top]).sum(axis=2).ravel())
+                ask, node, scores = _best_pairs(wanted[start:start + 1024], candidates, nodes, n)
+                out["query"].append(asks.column("query").to_numpy()[start + ask])
+                out["node"].append(node)
+                out["score"].append(scores)
         return pa.table({name: np.concatenate(parts) if parts else np.empty(0, float if name == "score" else np.int64)
                          for name, parts in out.items()})
 

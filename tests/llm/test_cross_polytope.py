@@ -1,6 +1,6 @@
 import numpy as np
 
-from termsight.llm.cross_polytope import nearest_vectors, rotate
+from termsight.llm.cross_polytope import _search, nearest_vectors, rotate
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -43,3 +43,15 @@ def test_few_candidates_are_all_returned(spark):
 def test_rotation_keeps_inner_products():
     x = np.random.default_rng(0).normal(size=(9, 12))
     assert np.allclose(rotate(x, 3) @ rotate(x, 3).T, x @ x.T)
+
+
+def test_equal_scores_at_the_cut_go_to_the_smaller_id(spark):
+    signs = np.unique(np.random.default_rng(3).choice([-1.0, 1.0], (900, 12)), axis=0)
+    signs = np.random.default_rng(4).permutation(signs)
+    index = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(signs)], "node long, vector array<float>")
+    queries = index.where("node < 40").withColumnRenamed("node", "query")
+    found = {}
+    for r in _search(index, queries, k=5, tables=1, probes=32, seed=0, block=4096).collect():
+        found.setdefault(r.query, set()).add(r.node)
+    scores = signs @ signs.T
+    assert found == {q: set(np.lexsort((np.arange(len(signs)), -scores[q]))[:6].tolist()) for q in range(40)}
