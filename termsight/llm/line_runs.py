@@ -3,8 +3,9 @@
 The runs are a log-structured table: every batch of documents adds one small
 sorted run at level 0, and a level that has collected ``fan_in`` runs is merged
 into one run of the next level.  A line is thus rewritten only a logarithmic
-number of times however many batches arrive, and a batch is judged by one
-merge join of its line hashes with a few sorted runs.
+number of times however many batches arrive.  Lines are judged once, after the
+last batch, by one join with the few runs that are left: any later batch can
+still make a line common or hold the last document that keeps it.
 """
 
 from __future__ import annotations
