@@ -26,16 +26,26 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def with_row_numbers(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a stored number ``_row``, which tells rows apart even if their ids are null or repeated."""
+    return write_and_read(docs.withColumn("_row", F.monotonically_increasing_id()), job_dir(spark, "corpus_pipeline"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    others = near_duplicate_groups(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every group of near-duplicates; rows without an id come last."""
+    rows = with_row_numbers(spark, docs)
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("smallest")
+    first = (near_duplicate_groups(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+             .groupBy("component_id").agg(smallest).select("smallest._row"))
+    others = rows.select("_row").join(first, "_row", "left_anti")
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    leaks = leaked_passages(docs, table(spark, data_dir, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_numbers(spark, docs)
+    leaks = leaked_passages(rows, table(spark, data_dir, "benchmark"), "_row").select("_row")
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
