@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsight.llm import (cross_polytope, decontamination, infilling, line_runs, periodic_runs, piece_sampling, simhash,
-                           token_packing, toxicity, warc_archive)
+from termsight.llm import (cross_polytope, decontamination, infilling, line_runs, ngram_model, periodic_runs, piece_sampling,
+                           simhash, token_packing, toxicity, warc_archive)
 from termsight.llm.chat_format import format_conversations, read_conversations, text_part
 from termsight.session import job_dir, write_and_read
 
@@ -118,3 +118,12 @@ def run_summary(docs: DataFrame) -> DataFrame:
         F.col("most.length").alias("length"), F.col("most.period").alias("period"),
         F.expr("1000 * most.length div most.period").alias("exponent_milli"),
         F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+    """How likely every document is under an n-gram model of the six sevenths of them that are not held out."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = ngram_model.fit_ngram_model(docs.where(~unseen), job_dir(spark, "ngram_model"), order=order)
+    return ngram_model.score_texts(docs, model, keep=["doc_id"]).select(
+        "doc_id", unseen.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).alias("train_tokens"), "base_score", "score")
