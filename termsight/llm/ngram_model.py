@@ -81,15 +81,21 @@ def gram_keys(words: np.ndarray) -> np.ndarray:
     return (total ^ (total >> np.uint64(27))).view(np.int64)
 
 
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and where each distinct key starts in it."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    return order, np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+
+
 def _summed(words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys, words and added values of the distinct n-grams, sorted by key."""
     keys = gram_keys(words)
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
-    if not len(first):
+    if not len(keys):
         return keys, words, values
-    return keys[first], words[:, order[first]], np.add.reduceat(values[:, order], first, axis=1)
+    order, first = _groups(keys)
+    one_each = order[first]
+    return keys[one_each], words[:, one_each], np.stack([np.add.reduceat(row[order], first) for row in values])
 
 
 def _shard_of(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -106,8 +112,12 @@ def _row_schema(order: int, values: int) -> str:
 
 
 def _batches(keys: np.ndarray, words: np.ndarray, values: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
+    """Rows for the tasks that add up each range of keys.  Equal first words lie together, which halves the shuffled bytes."""
     names = ["shard", *_columns(len(words), len(values))]
     shards = _shard_of(keys, bits).astype(np.int32)
+    if len(words) > 1:
+        order = np.lexsort((words[0], shards))
+        shards, words, values = shards[order], words[:, order], values[:, order]
     for start in range(0, len(keys), ROWS_PER_BATCH):
         part = slice(start, start + ROWS_PER_BATCH)
         arrays = [shards[part], *words[:, part], *values[:, part]]
@@ -156,20 +166,31 @@ def _store_grams(folder: str, order: int, highest: bool, bits: int):
             _save(f"{folder}/{order}-{shard}.values.npy", stored.astype(np.min_scalar_type(int(stored.max()))))
         seen = values[0] > 0
         count, occurrences = values[0, seen], values[0 if highest else 5, seen]
-        zero = np.zeros_like(count)
-        as_context = np.stack([zero, count, count == 1, count == 2, count > 2, zero])
         if order == 1:
-            totals = as_context.sum(axis=1)
-            totals[[0, 5]] = len(count), occurrences.sum()
-            yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32())] + [pa.array([v]) for v in totals], names=["shard", *VALUES])
+            totals = [len(count), *_followed(count, [0])[1:5, 0], occurrences.sum()] if len(count) else [0] * 6
+            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in [np.int32(0), *totals]], names=["shard", *VALUES])
+            return
+        words = words[:, seen]
+        if not len(count):
             return
-        as_ending = np.stack([zero + 1, zero, zero, zero, zero, occurrences])
-        lower = np.concatenate([words[:-1, seen], words[1:, seen]], axis=1)
-        yield from _batches(*_summed(lower, np.concatenate([as_context, as_ending], axis=1)), bits)
+        by_context, first = _groups(gram_keys(words[:-1]))
+        contexts, followed = words[:-1, by_context[first]], _followed(count[by_context], first)
+        by_ending, first = _groups(gram_keys(words[1:]))
+        endings, ended = words[1:, by_ending[first]], np.zeros((6, len(first)), np.int64)
+        ended[0], ended[5] = np.diff(first, append=len(count)), np.add.reduceat(occurrences[by_ending], first)
+        yield from _batches(*_summed(np.concatenate([contexts, endings], axis=1), np.concatenate([followed, ended], axis=1)), bits)
 
     return run
 
 
+def _followed(counts: np.ndarray, first: np.ndarray | list[int]) -> np.ndarray:
+    """The values of contexts: of each group of counts the sum, and how many are 1, 2 or more."""
+    values = np.zeros((6, len(first)), np.int64)
+    for row, numbers in enumerate((counts, counts == 1, counts == 2, counts > 2), 1):
+        values[row] = np.add.reduceat(numbers.astype(np.int64), first)
+    return values
+
+
 def _save(path: str, array: np.ndarray) -> None:
     """Write a whole file or none, also when a task runs twice."""
     os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -210,10 +231,8 @@ class NgramModel:
     def stored(self, words: np.ndarray) -> np.ndarray:
         """The values of each n-gram (a column of ``words``), as columns; zeros for one that was never seen."""
         keys = gram_keys(words)
-        order = np.argsort(keys)
-        keys = keys[order]
-        new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
-        keys = keys[new]
+        order, first = _groups(keys)
+        keys = keys[order[first]]
         values = np.zeros((len(keys), 1 if len(words) == self.order > 1 else len(VALUES)), np.int64)
         shards = _shard_of(keys, self.bits)
         cuts = np.flatnonzero(np.append(True, shards[1:] != shards[:-1])[:len(keys)]).tolist()
@@ -224,7 +243,7 @@ class NgramModel:
                 hit = np.flatnonzero(known[at] == keys[start:end])
                 values[start + hit, :rows.shape[1]] = rows[at[hit]]
         out = np.empty((values.shape[1], len(order)), np.int64)
-        out[:, order] = values[np.cumsum(new) - 1].T
+        out[:, order] = np.repeat(values.T, np.diff(first, append=len(order)), axis=1)
         return out
 
     def probabilities(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -306,14 +325,12 @@ def score_texts(docs: DataFrame, model: NgramModel, text: str = "text", keep: li
         words, sizes = word_windows(texts_of(batch, text), model.order)
         if not len(sizes):
             return [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-        keys = gram_keys(words)
-        order = np.argsort(keys)
-        new = np.append(True, keys[order[1:]] != keys[order[:-1]])
-        chance, occurrences = model.probabilities(words[:, order[new]])
+        order, first = _groups(gram_keys(words))
+        chance, occurrences = model.probabilities(words[:, order[first]])
         base = np.log10((occurrences + 1) / (model.tokens + model.distinct + 1))
         per_gram = np.stack([occurrences > 0, base, np.log10(chance)])
         per_token = np.empty((3, len(order)))
-        per_token[:, order] = per_gram[:, np.cumsum(new) - 1]
+        per_token[:, order] = np.repeat(per_gram, np.diff(first, append=len(order)), axis=1)
         known, base, score = np.add.reduceat(per_token, np.cumsum(sizes) - sizes, axis=1)
         return [pa.array(sizes), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)]
 
