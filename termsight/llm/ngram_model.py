@@ -32,7 +32,7 @@ BEGIN, END = b"begin of text", b"end of text"
 #: number over the n-grams that it begins, how many of those have 1, 2 or more, and how often it occurs in all texts.
 VALUES = ("count", "total", "ones", "twos", "more", "occurrences")
 SHARD_GRAMS = 1 << 22
-COUNTED_AT_ONCE = 1 << 21
+COUNTED_AT_ONCE = 1 << 22
 SLICE_BYTES = 1 << 22
 ROWS_PER_BATCH = 1 << 18
 CACHED_WORDS = 1 << 20
@@ -112,12 +112,11 @@ def _row_schema(order: int, values: int) -> str:
 
 
 def _batches(keys: np.ndarray, words: np.ndarray, values: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
-    """Rows for the tasks that add up each range of keys.  Equal first words lie together, which halves the shuffled bytes."""
+    """Rows for the tasks that add up each range of keys, sorted so that neighbours have most bytes in common and compress well."""
     names = ["shard", *_columns(len(words), len(values))]
     shards = _shard_of(keys, bits).astype(np.int32)
-    if len(words) > 1:
-        order = np.lexsort((words[0], shards))
-        shards, words, values = shards[order], words[:, order], values[:, order]
+    order = np.lexsort((words[0], shards) if len(words) > 1 else (*values, shards))
+    shards, words, values = shards[order], words[:, order], values[:, order]
     for start in range(0, len(keys), ROWS_PER_BATCH):
         part = slice(start, start + ROWS_PER_BATCH)
         arrays = [shards[part], *words[:, part], *values[:, part]]
@@ -129,7 +128,10 @@ def _count_grams(text: str, order: int, bits: int):
 
     def flush(waiting: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         words = np.concatenate(waiting, axis=1)
-        yield from _batches(*_summed(words, np.ones((1, words.shape[1]), np.int64)), bits)
+        waiting.clear()
+        order, first = _groups(gram_keys(words))
+        words, counts = words[:, order[first]], np.diff(first, append=len(order))[None]
+        yield from _batches(gram_keys(words), words, counts, bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -141,7 +143,7 @@ def _count_grams(text: str, order: int, bits: int):
                 size += words.shape[1]
                 if size >= COUNTED_AT_ONCE:
                     yield from flush(waiting)
-                    waiting, size = [], 0
+                    size = 0
         if waiting:
             yield from flush(waiting)
 
