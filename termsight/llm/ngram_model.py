@@ -164,8 +164,12 @@ def _store_grams(folder: str, order: int, highest: bool, bits: int):
         for shard in np.unique(shards):
             here = slice(*np.searchsorted(shards, [shard, shard + 1]))
             _save(f"{folder}/{order}-{shard}.keys.npy", keys[here])
-            stored = values[:, here].T
-            _save(f"{folder}/{order}-{shard}.values.npy", stored.astype(np.min_scalar_type(int(stored.max()))))
+            # Most n-grams share their values with many others, so each distinct combination is stored once.
+            by_values, first = _groups(gram_keys(values[:, here]))
+            codes = np.empty(len(by_values), np.min_scalar_type(len(first)))
+            codes[by_values] = np.repeat(np.arange(len(first)), np.diff(first, append=len(codes)))
+            _save(f"{folder}/{order}-{shard}.codes.npy", codes)
+            _save(f"{folder}/{order}-{shard}.values.npy", values[:, here][:, by_values[first]].T)
         seen = values[0] > 0
         count, occurrences = values[0, seen], values[0 if highest else 5, seen]
         if order == 1:
@@ -207,8 +211,9 @@ def _mapped(path: str) -> np.ndarray | None:
 
 
 @lru_cache(maxsize=1 << 12)
-def _shard(path: str) -> tuple[np.ndarray | None, np.ndarray | None]:
-    return _mapped(f"{path}.keys.npy"), _mapped(f"{path}.values.npy")
+def _shard(path: str) -> list[np.ndarray | None]:
+    """The sorted keys of a range, the number of each one's values, and the values; all None for an empty range."""
+    return [_mapped(f"{path}.{part}.npy") for part in ("keys", "codes", "values")]
 
 
 @dataclass(frozen=True)
@@ -239,11 +244,11 @@ class NgramModel:
         shards = _shard_of(keys, self.bits)
         cuts = np.flatnonzero(np.append(True, shards[1:] != shards[:-1])[:len(keys)]).tolist()
         for start, end in zip(cuts, [*cuts[1:], len(keys)]):
-            known, rows = _shard(f"{self.folder}/{len(words)}-{shards[start]}")
+            known, codes, rows = _shard(f"{self.folder}/{len(words)}-{shards[start]}")
             if known is not None:
                 at = np.minimum(np.searchsorted(known, keys[start:end]), len(known) - 1)
                 hit = np.flatnonzero(known[at] == keys[start:end])
-                values[start + hit, :rows.shape[1]] = rows[at[hit]]
+                values[start + hit, :rows.shape[1]] = rows[codes[at[hit]]]
         out = np.empty((values.shape[1], len(order)), np.int64)
         out[:, order] = np.repeat(values.T, np.diff(first, append=len(order)), axis=1)
         return out
@@ -303,9 +308,9 @@ def _stored_discounts(spark, folder: str, order: int, bits: int) -> tuple[tuple[
         for batch in batches:
             for number in batch.column("id").to_pylist():
                 n, shard = number % order + 1, number // order
-                values = _mapped(f"{folder}/{n}-{shard}.values.npy")
+                _, codes, values = _shard(f"{folder}/{n}-{shard}")
                 if values is not None:
-                    found = np.bincount(np.minimum(values[:, 0], 5), minlength=6)[1:5]
+                    found = np.bincount(np.minimum(values[:, 0], 5), np.bincount(codes, minlength=len(values)), 6)[1:5].astype(int)
                     yield pa.RecordBatch.from_arrays([pa.array([v], pa.int64()) for v in (n, *found)], names=["n", "c1", "c2", "c3", "c4"])
 
     found = (spark.range(order << bits).mapInArrow(count, "n long, c1 long, c2 long, c3 long, c4 long")
