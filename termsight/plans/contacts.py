@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsight import schema
-from termsight.operators import dedup, profile, ranking
+from termsight.operators import calls, dedup, profile, ranking
 from termsight.session import cut_lineage
 from termsight.sources import tables
 
@@ -96,3 +96,13 @@ def late_load_profile(spark: SparkSession, data_dir: str, late_days: int = LATE_
                  F.count_if(delay_days > late_days).cast("bigint").alias("late_contacts"),
                  F.max(delay_days).alias("max_delay_days"))
             .withColumn("late_share", F.col("late_contacts") / F.col("contacts")))
+
+
+def clean_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per call with standard category spelling; records of the same call are merged."""
+    return calls.merge_calls(tables.contacts(spark, data_dir))
+
+
+def client_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days since, number and outcome of each client's earlier calls in other campaigns, rebuilt from the calls themselves."""
+    return calls.client_history(clean_contacts(spark, data_dir))

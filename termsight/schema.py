@@ -101,3 +101,15 @@ SEGMENT_FEATURES = [
     "age_grp", "no_calls", "job", "marital", "education", "contact", "loan",
     "housing", "poutcome", "month", "day_of_week",
 ]
+
+# Known values of the category columns of a clean contact table.
+CATEGORIES = {
+    "job": ["admin.", "blue-collar", "entrepreneur", "housemaid", "management", "retired", "self-employed", "services",
+            "student", "technician", "unemployed", "unknown"],
+    "marital": ["divorced", "married", "single", "unknown"],
+    "education": ["basic.4y", "basic.6y", "basic.9y", "high.school", "illiterate", "professional.course",
+                  "university.degree", "unknown"],
+    "month": MONTHS,
+    "day_of_week": WEEKDAYS,
+    **FLAG_DOMAINS,
+}

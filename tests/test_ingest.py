@@ -52,7 +52,7 @@ def test_scoring_requests_reasons(spark):
     cut = good[:40]
     rows = [(1, good), (1, good), (2, reordered), (3, missing), (4, null_v), (5, text_v), (6, cut)]
     req = spark.createDataFrame(rows, "request_id long, body string").withColumn("received_at", F.current_timestamp())
-    step = scoring_json.parse_requests(req)
+    step = scoring_json.split_requests(scoring_json.parse_requests(req))
     acc = {r.request_id: r for r in step.accepted.collect()}
     assert set(acc) == {1, 2}
     assert acc[1].age == 0.5 and acc[2].age == 0.5 and acc[2].day_cos == acc[1].day_cos
@@ -64,8 +64,26 @@ def test_scoring_requests_reasons(spark):
 def test_only_a_single_json_object_is_accepted(spark):
     # Deliberately malformed bodies around a good one.
     good = "{" + ", ".join(f'"{k}": 1.5' for k in scoring_json.MESSAGE_KEYS) + "}"
-    bodies = [good, good.replace('"', "'"), good + " trailing", good + good, good + "," + good, f"[{good}]", "", "null"]
+    bodies = [good, good.replace('"', "'"), good + " trailing", good + good, good + "," + good, f"[{good}]", "", "null",
+              good + "]", good + "] trailing", good + '], "x": [1', good + "], [1", good + ', "x": 1', good + "}", "{" + good,
+              good + ']}', good + ']]', good + '], "mark": "1"}']
     req = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string").withColumn("received_at", F.current_timestamp())
-    step = scoring_json.parse_requests(req)
+    step = scoring_json.split_requests(scoring_json.parse_requests(req))
     assert [r.request_id for r in step.accepted.collect()] == [0]
     assert {r.request_id: r.reason for r in step.rejected.collect()} == {i: "not JSON" for i in range(1, len(bodies))}
+
+
+def test_brackets_inside_texts_are_no_problem(spark):
+    good = "{" + ", ".join(f'"{k}": 1.5' for k in scoring_json.MESSAGE_KEYS)
+    bodies = [good + ', "trace": "a]} [b"}', good + ', "list": [1, [2]]}', f" {good}}}\n"]
+    req = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string").withColumn("received_at", F.current_timestamp())
+    assert scoring_json.parse_requests(req).where("status = 'accepted' and job_te = 1.5").count() == len(bodies)
+
+
+def test_bodies_are_read_once(spark, odd_dir, tmp_path):
+    """The plan that writes the requests has one JSON reader for all rows; reading either output has none."""
+    parsed = scoring_json.parse_requests(spark.read.parquet(f"{odd_dir}/scoring_requests.parquet"))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(ArrayType(StructType") == 1
+    records = ingest.parse_scoring_records(spark, odd_dir, str(tmp_path))
+    assert "json" not in records._jdf.queryExecution().optimizedPlan().toString()

@@ -57,7 +57,7 @@ def test_batch_scoring_binds_by_name(spark, small_dir):
     missing = json.dumps({k: v for k, v in values.items() if k != "pdays"})
     req = spark.createDataFrame([(1, forward), (2, backward), (3, missing)], "request_id long, body string") \
         .withColumn("received_at", F.current_timestamp())
-    step = scoring_json.parse_requests(req)
+    step = scoring_json.split_requests(scoring_json.parse_requests(req))
     out = {r.request_id: r for r in scoring.score_records(bundle, step.accepted).collect()}
     assert set(out) == {1, 2} and out[1].prediction == out[2].prediction
     assert out[1].result == str(out[1].prediction)
