@@ -15,6 +15,7 @@ passing a missing value to the trees as NaN.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -91,18 +92,42 @@ def logistic(n_weight: float, c: float = 0.3) -> LogisticRegression:
                               fitIntercept=True, maxIter=1000, tol=1e-10, family="binomial")
 
 
-def random_forest(weighted: bool = True, checkpoint: bool = True) -> RandomForestClassifier:
-    rf = RandomForestClassifier(featuresCol="features", labelCol="y", **FOREST)
-    if weighted:
-        rf.setWeightCol(WEIGHT)
-    if checkpoint:
-        rf.setCacheNodeIds(True).setCheckpointInterval(10)
-    return rf
+#: What a grid may set for the tree families, and the MLlib parameter that takes it.
+TREE_SETTINGS = {
+    "random_forest": {"min_samples_leaf": "minInstancesPerNode", "max_depth": "maxDepth", "n_estimators": "numTrees"},
+    "boosted_trees": {"min_samples_leaf": "minInstancesPerNode", "max_depth": "maxDepth", "n_estimators": "maxIter",
+                      "learning_rate": "stepSize"},
+}
+
+
+def tree_parameters(family: str, settings: dict) -> dict:
+    """The family's parameters with ``settings`` in place of the defaults; a setting that cannot take effect is an error."""
+    params = dict(FOREST if family == "random_forest" else BOOSTING)
+    for name, value in settings.items():
+        if name in TREE_SETTINGS[family]:
+            params[TREE_SETTINGS[family][name]] = value
+        elif name != "min_samples_split":
+            raise ValueError(f"{family} has no setting {name!r}; choose from {', '.join(TREE_SETTINGS[family])}")
+    # Two leaves hold at least twice the least leaf, so smaller nodes are never split anyway.
+    if settings.get("min_samples_split", 0) > 2 * params.get("minInstancesPerNode", 1):
+        raise ValueError("min_samples_split above twice min_samples_leaf is not supported; raise min_samples_leaf instead")
+    return params
+
+
+def random_forest(settings: dict | None = None) -> RandomForestClassifier:
+    rf = RandomForestClassifier(featuresCol="features", labelCol="y", weightCol=WEIGHT,
+                                **tree_parameters("random_forest", settings or {}))
+    return rf.setCacheNodeIds(True).setCheckpointInterval(10)
 
 
-def boosted_trees(max_depth: int = 8) -> GBTClassifier:
-    params = dict(BOOSTING, maxDepth=max_depth)
-    return GBTClassifier(featuresCol="features", labelCol="y", cacheNodeIds=False, **params)
+def boosted_trees(settings: dict | None = None) -> GBTClassifier:
+    return GBTClassifier(featuresCol="features", labelCol="y", cacheNodeIds=False,
+                         **tree_parameters("boosted_trees", settings or {}))
+
+
+def settings_version() -> str:
+    """Changes with any setting of the families, so that stored models and results are made again."""
+    return hashlib.sha1(repr((GRIDS, FOREST, BOOSTING)).encode()).hexdigest()[:12]
 
 
 def fit_pipeline(train: DataFrame, estimator, features: list[str] | None = None) -> PipelineModel:
@@ -122,20 +147,20 @@ def score(model: PipelineModel, rows: DataFrame, key: str, features: list[str] |
     return out.select(key, p1.alias("score"), F.when(p1 > 0.5, 1).otherwise(0).alias("prediction"))
 
 
-def fit_family(family: str, train: DataFrame, candidate: Candidate | None = None):
-    """Fit one family's candidate on weighted, complete training rows."""
+def fit_family(family: str, train: DataFrame, candidate: Candidate | None = None) -> PipelineModel:
+    """Fit one family on weighted, complete training rows with all settings of the candidate."""
     rows = complete_rows(train)
-    if family == "logistic":
-        weighted, n = with_balanced_weights(rows)
-        c = candidate.settings.get("C", 0.3) if candidate else 0.3
-        return fit_pipeline(weighted, logistic(n, c))
-    if family == "random_forest":
-        weighted, _ = with_balanced_weights(rows)
-        return fit_pipeline(weighted, random_forest())
+    settings = dict(candidate.settings) if candidate else {}
     if family == "boosted_trees":
-        depth = candidate.settings.get("max_depth", 8) if candidate else 8
-        return fit_pipeline(rows, boosted_trees(depth))
-    raise ValueError(f"unknown family {family}")
+        return fit_pipeline(rows, boosted_trees(settings))
+    weighted, n = with_balanced_weights(rows)
+    if family == "random_forest":
+        return fit_pipeline(weighted, random_forest(settings))
+    if family != "logistic":
+        raise ValueError(f"unknown family {family}")
+    if set(settings) - {"C"}:
+        raise ValueError(f"logistic has no setting {', '.join(set(settings) - {'C'})}; choose C")
+    return fit_pipeline(weighted, logistic(n, **{"c": v for v in settings.values()}))
 
 
 def coefficients(model: PipelineModel) -> list[tuple[str, float]]:

@@ -32,7 +32,7 @@ def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
-    return f"{feature_store_dir(spark, data_dir)}/random_forest_bundle"
+    return f"{feature_store_dir(spark, data_dir)}/random_forest-{classifiers.settings_version()}"
 
 
 def fit_and_save_forest(spark: SparkSession, data_dir: str) -> str:
