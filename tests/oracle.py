@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -30,6 +31,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v + 0.0, 6)
+    if type(v) is datetime.date:
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
     if hasattr(v, "item"):
