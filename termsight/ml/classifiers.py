@@ -16,6 +16,7 @@ passing a missing value to the trees as NaN.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -136,15 +137,16 @@ def fit_pipeline(train: DataFrame, estimator, features: list[str] | None = None)
     return Pipeline(stages=[assembler(features, "skip"), estimator]).fit(train)
 
 
-def score(model: PipelineModel, rows: DataFrame, key: str, features: list[str] | None = None) -> DataFrame:
-    """(key, score, prediction) for every row; a missing feature reaches the model as NaN."""
+def score(model: PipelineModel, rows: DataFrame, key: str, features: list[str] | None = None,
+          carry: Sequence[str] = ()) -> DataFrame:
+    """(key, carry, score, prediction) for every row; a missing feature reaches the model as NaN."""
     stages = list(model.stages)
     scoring_assembler = assembler(features or stages[0].getInputCols(), "keep")
-    vec = scoring_assembler.transform(rows.select(key, *scoring_assembler.getInputCols()))
+    vec = scoring_assembler.transform(rows.select(key, *carry, *scoring_assembler.getInputCols()))
     out = stages[-1].transform(vec)
     p1 = vector_to_array("probability")[1]
     p1 = F.when(~F.isnan(p1), p1)
-    return out.select(key, p1.alias("score"), F.when(p1 > 0.5, 1).otherwise(0).alias("prediction"))
+    return out.select(key, *carry, p1.alias("score"), F.when(p1 > 0.5, 1).otherwise(0).alias("prediction"))
 
 
 def fit_family(family: str, train: DataFrame, candidate: Candidate | None = None) -> PipelineModel:

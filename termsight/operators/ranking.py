@@ -96,6 +96,16 @@ def dense_row_ids(df: DataFrame, key: str, name: str = "row_id",
     return ranked.drop("_kb")
 
 
+def rank_by_score(df: DataFrame, score: str, key: str, n_rows: int, name: str = "rank") -> DataFrame:
+    """0-based rank by descending ``score``, then ascending ``key``; rows without a score come last."""
+    buckets = min(MAX_QUANTILE_BUCKETS, max(MIN_BUCKETS, math.ceil(n_rows / ROWS_PER_BUCKET)))
+    edges = df.approxQuantile(score, [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets)) if n_rows else []
+    # How many edges lie above the score: never falls as the score falls.
+    bucket = F.size(F.filter(F.array(*map(F.lit, sorted(set(edges)))), lambda e: e > F.col(score))) if edges else F.lit(0)
+    return rank_in_buckets(df, F.when(F.col(score).isNull(), MAX_QUANTILE_BUCKETS).otherwise(bucket),
+                           [F.desc_nulls_last(score), F.asc(key)], None, name)
+
+
 def exact_share(n_rows: int, share: float) -> int:
     """ceil(share * n) computed exactly, not in binary floating point."""
     return math.ceil(Fraction(str(share)) * n_rows)
