@@ -75,7 +75,9 @@ def seed_hashes(words: np.ndarray, masks: Sequence[str] = MASKS) -> tuple[np.nda
 
 
 def _item_seeds(words: np.ndarray, masks: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    return seed_hashes(words, masks if len(words) >= LONG_ITEM else SHORT_MASKS if len(words) >= LEAST_ITEM else ())
+    if len(words) >= LEAST_ITEM:
+        return seed_hashes(words, masks if len(words) >= LONG_ITEM else SHORT_MASKS)
+    return seed_hashes(words, ("1" * len(words),) if len(words) else ())
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -89,7 +91,10 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     ``n_equal`` is the largest number of equal words in such a stretch and
     ``first_word`` the first word of the document in it.  The default masks miss
     no overlap at the default ``window`` and ``min_equal``.  Items of fewer than
-    ``LEAST_ITEM`` words are too short to tell from chance and match nothing.
+    ``LEAST_ITEM`` words are too short to tell a changed copy from chance, so
+    they are found by one hash of the whole item, wherever it occurs unchanged.
+    This holds for items of a word or two as well; leave these out of
+    ``benchmark`` if their occurrence says nothing.
     Null and empty texts match nothing; rows with a null key take part and
     return that null.  Items with equal texts are reported under the smallest id.
 
@@ -119,8 +124,9 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
         item_rows, f"item {item_type}, item_words binary, item_at array<int>, seed array<long>"), f"{root}/items")
     seeds = items.select("item", F.explode(F.arrays_zip("item_at", "seed")).alias("s")).select("item", "s.item_at", "s.seed")
     present = spark.sparkContext.broadcast(_bit_filter(seeds))
-    if items.where(F.length("item_words").between(8 * LEAST_ITEM, 8 * LONG_ITEM - 1)).take(1):
-        masks += SHORT_MASKS
+    short = [row[0] for row in items.where(F.length("item_words").between(8, 8 * LONG_ITEM - 1))
+             .select((F.length("item_words") / 8).cast("int")).distinct().collect()]
+    masks += tuple("1" * n for n in short if n < LEAST_ITEM) + (SHORT_MASKS if max(short, default=0) >= LEAST_ITEM else ())
 
     regions = write_and_read(_suspect_regions(docs.select(F.col(key).alias("doc"), F.col(text).alias("body")),
                                               present, masks, window)

@@ -7,6 +7,7 @@ shuffled and memory is bounded by the block.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,10 @@ from termsight.session import ship_package
 #: How the byte-pair ranks expect text to be split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The tokenizer looks back over a run of white space as a whole and fails on very long ones.
+LONGEST_SPACE = 100_000
+LONG_SPACE = re.compile(rf"\s{{{LONGEST_SPACE}}}")
+
 
 class CapacityTree:
     """Open bins by free capacity, with a segment tree that finds the tightest fit in O(log capacity)."""
@@ -80,6 +85,15 @@ def load_encoding(ranks_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of ``text``; white space of more than ``LONGEST_SPACE`` characters in a row is encoded piece by piece."""
+    ids, start = [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) >= LONGEST_SPACE else ():
+        ids += encoding.encode_ordinary(text[start:run.end()])
+        start = run.end()
+    return ids + encoding.encode_ordinary(text[start:])
+
+
 def pack_tokens(docs: DataFrame, ranks_path: str, capacity: int = 4096, key: str = "doc_id", text: str = "text",
                 block_tokens: int = 1 << 23) -> DataFrame:
     """Rows of ``capacity`` token ids packed from the texts of ``docs``, by best-fit decreasing.
@@ -113,7 +127,7 @@ def pack_tokens(docs: DataFrame, ranks_path: str, capacity: int = 4096, key: str
         held = 0
         for batch in batches:
             for doc, body in zip(batch.column(key).to_pylist(), texts_of(batch, text)):
-                ids = np.array(encoding.encode_ordinary(body) + [end], dtype=dtype)
+                ids = np.array(token_ids(encoding, body) + [end], dtype=dtype)
                 pieces += [(doc, at, ids[at:at + capacity]) for at in range(0, len(ids), capacity)]
                 held += len(ids)
                 if held >= block_tokens:

@@ -15,11 +15,10 @@ def plain_leaks(text, window=15, least=0.8):
     for item, passage in ITEMS:
         own = passage.lower().split()
         n = min(window, len(own))
-        if n < 9:
-            continue
+        share = least if n >= 9 else 1
         for a in range(len(own) - n + 1):
             for b in range(len(words) - n + 1):
-                if sum(x == y for x, y in zip(own[a:a + n], words[b:b + n])) >= least * n:
+                if sum(x == y for x, y in zip(own[a:a + n], words[b:b + n])) >= share * n:
                     found.add(item)
     return found
 
@@ -71,3 +70,12 @@ def test_words_hash_alike_wherever_they_stand():
     one, two = word_hashes(f"Alpha, beta-{long}"), word_hashes(f"beta {long} (alpha)")
     assert len(one) == len(two) == 3 and set(one.tolist()) == set(two.tolist())
     assert len(word_hashes("ab " * 500_000)) == 500_000 and len(set(word_hashes("ab " * 500_000).tolist())) == 1
+
+
+def test_short_items_are_found_unchanged_only(spark):
+    items = ["one two three four five six", "Alone", "", " - ", "six seven"]
+    texts = ["zero One, two three four FIVE six seven", "one two three x five six", "so alone here", "alone", "one two three four five", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.first_word, r.n_equal) for r in leaked_passages(docs, benchmark).collect()}
+    assert found == {(0, 0, 1, 6), (0, 4, 6, 2), (2, 1, 1, 1), (3, 1, 0, 1)}

@@ -54,3 +54,13 @@ def test_documents_are_restored_from_packed_rows(spark, ranks_path):
         ids = [i for _, part in sorted(found[doc]) for i in part]
         assert ids[-1] == encoding.n_vocab and encoding.decode(ids[:-1]) == (text or "")
     assert pack_tokens(docs.limit(0), ranks_path).collect() == []
+
+
+def test_very_long_white_space_is_restored(spark, ranks_path):
+    texts = [" " * 2_000_000, "a" + " \n" * 600_000 + "b" + " " * 100_000 + "c", "\t" * 99_999 + "d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    encoding, found = load_encoding(ranks_path), {}
+    for row in unpack_tokens(pack_tokens(docs, ranks_path)).collect():
+        found.setdefault(row.doc, []).append((row.start, memoryview(row.ids).cast("H").tolist()))
+    for doc, text in enumerate(texts):
+        assert encoding.decode([i for _, part in sorted(found[doc]) for i in part][:-1]) == text
