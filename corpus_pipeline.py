@@ -14,15 +14,26 @@ from termsight.llm.toxicity import fit_toxicity, score_toxicity
 from termsight.session import job_dir, write_and_read
 
 
+def set_aside(docs: DataFrame, used: tuple[str, ...]) -> DataFrame:
+    """The columns ``used`` and all others inside one column ``_others``, where no stage replaces them by results of the same name."""
+    return docs.select(*used, F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c not in used)).alias("_others"))
+
+
+def put_back(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The original ``columns`` after ``set_aside``."""
+    others = rows.schema["_others"].dataType.names
+    return rows.select(*(F.col("_others")[c].alias(c) if c in others else c for c in columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity classifier scores below one half."""
     model = fit_toxicity(docs, table(spark, data_dir, "labels").where(~held_out("doc_id")))
-    return score_toxicity(docs, model).where("score < 0.5").select(docs.columns)
+    return put_back(score_toxicity(set_aside(docs, ("text",)), model).where("score < 0.5"), docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines that at least three of them share, except in the last one."""
-    kept = drop_repeated_lines(docs, keep=[c for c in docs.columns if c != "n_chars"])
+    kept = put_back(drop_repeated_lines(set_aside(docs, ("doc_id", "text")), keep=["_others"]), docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
