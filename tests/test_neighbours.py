@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termsight import schema
-from termsight.operators import neighbours, smote
+from termsight.operators import cells, neighbours, smote
 from termsight.plans import balance
 from tests.oracle import assert_matches
 
@@ -38,6 +38,34 @@ def test_blocked_join_equals_brute_force_with_ties(spark):
         assert list(rows["rank"]) == list(range(1, 8))
 
 
+@pytest.mark.parametrize("block_rows", [40, 300])
+def test_pruned_search_equals_brute_force_on_clusters(spark, block_rows):
+    """Made-up clusters, a pile of equal points larger than a block, and queries far from everything."""
+    rng = np.random.default_rng(block_rows)
+    centres = rng.normal(size=(12, 4)) * 20
+    c = np.vstack([np.round(centres[rng.integers(0, 12, 900)] + rng.normal(size=(900, 4)), 1), np.tile(centres[0], (150, 1))])
+    q = np.vstack([c[::15] + 0.05, rng.normal(size=(5, 4)) * 100, centres[:1]])
+    frame = lambda p: spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(p)], "id long, a double, b double, c double, d double")
+    got = neighbours.knn_join(frame(q), frame(c), list("abcd"), 9, "id", "id", "nb", block_rows=block_rows).toPandas()
+    for i, point in enumerate(q):
+        away = np.round(np.sqrt(((c - point) ** 2).sum(axis=1)), neighbours.TIE_DECIMALS)
+        assert list(got[got.id == i].sort_values("rank").nb) == list(np.lexsort((np.arange(len(c)), away))[:9])
+
+
+def test_clustered_points_skip_most_cells():
+    rng = np.random.default_rng(1)
+    points = np.repeat(rng.normal(size=(50, 3)) * 30, 40, axis=0) + rng.normal(size=(2000, 3))
+    centres = cells.fit_centres(points, 50)
+    away = cells.distances(points, centres)
+    cell = away.argmin(axis=1)
+    radii = np.array([away[cell == i, i].max(initial=-np.inf) for i in range(50)])
+    sizes = np.bincount(cell, minlength=50)
+    block, splits = cells._pack(centres, sizes, 100)
+    index = cells.CellIndex(centres, radii, sizes, block, splits)
+    visited = len(index.blocks_within(points, np.full(2000, 2.0))[0]) / 2000
+    assert visited < 0.3 * (block + splits).max()
+
+
 def test_self_join_excludes_self(spark):
     rng = np.random.default_rng(7)
     p = rng.normal(size=(40, 2))
