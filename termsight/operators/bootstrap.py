@@ -1,18 +1,16 @@
-"""Bootstrap confidence bands of least-squares lines, computed where the rows live.
-
-Each replicate resamples the rows with replacement.  At scale this is done
-as a Poisson bootstrap: every row enters replicate r with a Poisson(1)
-weight drawn from a counter-based generator keyed by (row key, r), so the
-draw is the same on every run and partitioning.  Each task folds its rows
-into five weighted sums per replicate with NumPy (a few matrix products per
-chunk of rows); Spark then adds the per-task sums by replicate.  No row,
-and no replicate sample, is ever gathered in one place.
+"""Bootstrap confidence bands of least-squares lines, drawn per distinct pair of values.
+
+Each replicate resamples the rows with replacement.  At scale this is done as a
+Poisson bootstrap: a row enters a replicate with a Poisson(1) weight.  Rows with
+equal values enter a line's sums alike, and their weights add up to one
+Poisson(count) draw.  So rows are counted per combination of values first, and
+each combination draws once per replicate, however many rows it stands for.  The
+draws depend on the values and the seed alone.  Each task folds its combinations
+into five weighted sums per replicate; Spark adds these up.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,29 +21,12 @@ from termsight.session import ship_package
 from termsight.operators import correlation
 
 _CHUNK = 2048
-_MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
-
-
-def _mix64(z: np.ndarray) -> np.ndarray:
-    """SplitMix64 finalizer on uint64 arrays (wrapping arithmetic)."""
-    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return z ^ (z >> np.uint64(31))
-
-
-def _poisson1_cdf(kmax: int = 20) -> np.ndarray:
-    terms = [math.exp(-1.0) / math.factorial(k) for k in range(kmax + 1)]
-    return np.cumsum(terms)
 
 
-def poisson_weights(keys: np.ndarray, replicates: int, seed: int) -> np.ndarray:
-    """Poisson(1) weights, one row per key and one column per replicate."""
-    cdf = _poisson1_cdf()
-    base = _mix64(keys.astype(np.uint64) ^ np.uint64(seed * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
-    reps = np.arange(replicates, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)
-    z = _mix64(base[:, None] + reps[None, :])
-    u = (z >> np.uint64(11)).astype(np.float64) * (1.0 / 9007199254740992.0)
-    return np.searchsorted(cdf, u, side="right").astype(np.float64)
+def poisson_weights(keys: np.ndarray, counts: np.ndarray, replicates: int, seed: int) -> np.ndarray:
+    """Poisson(count) weights, one row per key and one column per replicate."""
+    return np.stack([np.random.Generator(np.random.Philox(key=[seed, key])).poisson(n, replicates)
+                     for key, n in zip(keys.astype(np.uint64), counts)]).astype(np.float64)
 
 
 def _replicate_sums(pairs: int, replicates: int, seed: int):
@@ -55,7 +36,7 @@ def _replicate_sums(pairs: int, replicates: int, seed: int):
             acc = np.zeros((pairs, 5, replicates))
             for start in range(0, len(pdf), _CHUNK):
                 sl = slice(start, start + _CHUNK)
-                w = poisson_weights(keys[sl], replicates, seed)
+                w = poisson_weights(keys[sl], pdf["n"].to_numpy()[sl], replicates, seed)
                 for p in range(pairs):
                     x = pdf[f"x{p}"].to_numpy(dtype=np.float64, na_value=np.nan)[sl]
                     y = pdf[f"y{p}"].to_numpy(dtype=np.float64, na_value=np.nan)[sl]
@@ -71,7 +52,7 @@ def _replicate_sums(pairs: int, replicates: int, seed: int):
     return fold
 
 
-def regression_band(df: DataFrame, key: str, pairs: list[tuple[str, str]], points: int,
+def regression_band(df: DataFrame, pairs: list[tuple[str, str]], points: int,
                     replicates: int, seed: int, level: float = 0.95) -> DataFrame:
     """(x_column, y_column, point, x, fit, lower, upper) for each line and grid point.
 
@@ -80,10 +61,12 @@ def regression_band(df: DataFrame, key: str, pairs: list[tuple[str, str]], point
     of the replicate lines' values at x.
     """
     ship_package(df.sparkSession)
-    cols = [F.col(key).alias("key")]
+    names = sorted({c for pair in pairs for c in pair})
+    counted = df.groupBy(*names).agg(F.count("*").alias("n"))
+    cols = [F.xxhash64(*names).alias("key"), "n"]
     for p, (xc, yc) in enumerate(pairs):
         cols += [F.col(xc).cast("double").alias(f"x{p}"), F.col(yc).cast("double").alias(f"y{p}")]
-    rows = df.select(*cols)
+    rows = counted.select(*cols)
     lines = correlation.regression_lines(df, pairs)
     ranges = df.agg(*[F.min(F.when(F.col(yc).isNotNull(), F.col(xc))).cast("double").alias(f"lo{p}")
                       for p, (xc, yc) in enumerate(pairs)],

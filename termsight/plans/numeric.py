@@ -80,4 +80,4 @@ def pairwise_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_band(spark: SparkSession, data_dir: str, replicates: int = BAND_REPLICATES) -> DataFrame:
     """95% bootstrap band of each indicator line at 100 evenly spaced points."""
     d = distinct_contacts(spark, data_dir)
-    return bootstrap.regression_band(d, "contact_id", INDICATOR_LINES, BAND_POINTS, replicates, BAND_SEED)
+    return bootstrap.regression_band(d, INDICATOR_LINES, BAND_POINTS, replicates, BAND_SEED)

@@ -95,3 +95,17 @@ def test_regression_band_matches_brute_force_bootstrap(spark, small_dir):
         # Monte Carlo error of two 1,000-replicate percentile estimates.
         assert (np.abs((part.upper.to_numpy() - fit) - (hi - fit)) <= 0.2 * (hi - fit) + 1e-9).all(), (xc, yc)
         assert (np.abs((fit - part.lower.to_numpy()) - (fit - lo)) <= 0.2 * (fit - lo) + 1e-9).all(), (xc, yc)
+
+
+def test_regression_band_is_as_wide_as_the_standard_error_says(spark, small_dir):
+    """The standard error holds for residuals of unequal spread."""
+    from termsight.plans.contacts import distinct_contacts
+    contacts = distinct_contacts(spark, small_dir).toPandas()
+    for (xc, yc), part in numeric.regression_band(spark, small_dir).toPandas().groupby(["x_column", "y_column"]):
+        x, y = contacts[[xc, yc]].dropna().to_numpy(float).T
+        slope, intercept = np.polyfit(x, y, 1)
+        away = (x - x.mean()) / ((x - x.mean()) ** 2).sum()
+        share = 1 / len(x) + np.outer(part.x - x.mean(), away)
+        error = 1.96 * np.sqrt((share ** 2) @ (y - intercept - slope * x) ** 2)
+        for width in (part.upper - part.fit, part.fit - part.lower):
+            assert (np.abs(width - error) <= 0.3 * error).all(), (xc, yc)
