@@ -1,11 +1,15 @@
 """Drop lines that many documents share, against levelled sorted runs of line hashes.
 
-The runs are a log-structured table: every batch of documents adds one small
-sorted run at level 0, and a level that has collected ``fan_in`` runs is merged
-into one run of the next level.  A line is thus rewritten only a logarithmic
-number of times however many batches arrive.  Lines are judged once, after the
-last batch, by one join with the few runs that are left: any later batch can
-still make a line common or hold the last document that keeps it.
+The runs are a log-structured set of all lines seen so far.  Every batch of
+documents is joined with them, which parts its lines into new and known ones:
+the new lines become a small sorted run at level 0, and what the batch adds to
+known lines is kept beside the runs.  A level that has collected ``fan_in`` runs
+is merged into one run of the next level, so a line is rewritten only a
+logarithmic number of times however many batches arrive.  The runs can be opened
+again from their folder when the next delivery comes.
+
+Lines are judged after the last batch: any later batch can still make a line
+common or hold the last document that keeps it.
 """
 
 from __future__ import annotations
@@ -21,10 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termsight.llm.arrow_columns import append_columns, texts_of
-from termsight.session import ship_package, storage_root, write_and_read
+from termsight.session import read_stored, ship_package, storage_root, write_and_read
 
 LINE_SPACE = " \t\n\x0b\x0c\r"
 RUN_COLUMNS = ("line_hash", "n_docs", "last_doc")
+#: The level under which additions to known lines are listed.
+KNOWN = -1
 
 
 def line_hash(line: str, min_chars: int) -> bytes | None:
@@ -37,43 +43,62 @@ def line_hash(line: str, min_chars: int) -> bytes | None:
 
 
 class LineRuns:
-    """Levelled sorted runs of ``(line_hash, n_docs, last_doc)`` in one folder.
+    """Levelled sorted runs of ``(line_hash, n_docs, last_doc)`` in one folder, reopened if the folder has some.
 
-    ``n_docs`` counts the documents a run has seen a line in and ``last_doc`` is
-    the largest of their ids.  A document belongs to one batch.
+    ``n_docs`` counts the documents of a batch that hold a line and ``last_doc``
+    is the largest of their ids.  A document belongs to one batch.  A batch
+    counts once its state is written; one that was interrupted can be added again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fan_in: int = 4):
         self.spark, self.folder, self.fan_in = spark, folder, fan_in
         self.levels: list[list[DataFrame]] = []
+        self.known: list[DataFrame] = []
+        self.state: list[tuple[int, str]] = []
+        self.batches = 0
+        stored = read_stored(spark, f"{folder}/state")
+        if stored is not None:
+            self.batches = stored.agg(F.max("batch")).first()[0]
+            for level, path in sorted(tuple(r) for r in stored.where(F.col("batch") == self.batches).select("level", "path").collect()):
+                run = read_stored(spark, path)
+                if run is not None:  # else the batch had only known lines
+                    self._keep(run.select(*RUN_COLUMNS), level, path)
 
     def add(self, lines: DataFrame) -> None:
-        """Add one batch of distinct ``(doc_id, line_hash)`` rows as a run of its own, then compact full levels."""
-        run = lines.groupBy("line_hash").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
-        self._write(run, 0)
+        """Add one batch of distinct ``(doc_id, line_hash)`` rows, then compact full levels."""
+        counted = lines.groupBy("line_hash").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
+        runs = [run for level in self.levels for run in level]
+        seen = F.lit(False)
+        if runs:
+            # A line is in one run at most, so the join repeats no row.
+            earlier = reduce(DataFrame.unionAll, runs).select("line_hash", F.lit(True).alias("found"))
+            counted, seen = counted.join(earlier, "line_hash", "left"), F.coalesce("found", F.lit(False))
+        path = f"{self.folder}/batches/{uuid.uuid4().hex}"
+        parted = write_and_read(counted.select(*RUN_COLUMNS, seen.alias("seen")).sortWithinPartitions("seen", "line_hash"), path, ["seen"])
+        self._keep(parted.where("not seen").select(*RUN_COLUMNS), 0, f"{path}/seen=false")
+        if runs and parted.where("seen").take(1):
+            self._keep(parted.where("seen").select(*RUN_COLUMNS), KNOWN, f"{path}/seen=true")
         level = 0
         while len(self.levels[level]) >= self.fan_in:
-            merged = self._merged(self.levels[level])
-            self.levels[level] = []
+            merged = f"{self.folder}/level-{level + 1}/{uuid.uuid4().hex}"
+            together = reduce(DataFrame.unionAll, self.levels[level]).repartition("line_hash").sortWithinPartitions("line_hash")
+            self.levels[level], self.state = [], [entry for entry in self.state if entry[0] != level]
             level += 1
-            self._write(merged, level)
+            self._keep(write_and_read(together, merged), level, merged)
+        self.batches += 1
+        self.spark.createDataFrame(self.state, "level int, path string").coalesce(1).write.parquet(f"{self.folder}/state/batch={self.batches}")
 
     def repeated(self, min_documents: int) -> DataFrame:
         """``(line_hash, last_doc)`` of every line seen in at least ``min_documents`` documents."""
-        runs = [run for level in self.levels for run in level]
-        return self._merged(runs).where(F.col("n_docs") >= min_documents).select("line_hash", "last_doc")
-
-    def _merged(self, runs: Sequence[DataFrame]) -> DataFrame:
-        if len(runs) == 1:
-            return runs[0]
-        return (reduce(DataFrame.unionAll, runs).groupBy("line_hash")
-                .agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc")))
+        return (reduce(DataFrame.unionAll, [run for level in self.levels for run in level] + self.known)
+                .groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
+                .where(F.col("n_docs") >= min_documents).select("line_hash", "last_doc"))
 
-    def _write(self, run: DataFrame, level: int) -> None:
+    def _keep(self, run: DataFrame, level: int, path: str) -> None:
+        self.state.append((level, path))
         while len(self.levels) <= level:
             self.levels.append([])
-        path = f"{self.folder}/level-{level}/{uuid.uuid4().hex}"
-        self.levels[level].append(write_and_read(run.select(*RUN_COLUMNS).sortWithinPartitions("line_hash"), path))
+        (self.known if level == KNOWN else self.levels[level]).append(run)
 
 
 def hashed_lines(docs: DataFrame, key: str, text: str, min_chars: int) -> DataFrame:

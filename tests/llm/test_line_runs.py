@@ -57,3 +57,14 @@ def test_levels_are_compacted(spark, tmp_path):
         runs.add(spark.createDataFrame([(doc, b"always"), (doc, bytes([doc]))], "doc_id long, line_hash binary"))
     assert [len(level) for level in runs.levels] == [1, 0, 1]
     assert [(bytes(r.line_hash), r.last_doc) for r in runs.repeated(5).collect()] == [(b"always", 4)]
+
+
+def test_reopened_runs_tell_known_lines_from_new_ones(spark, tmp_path):
+    batch = lambda doc, *lines: spark.createDataFrame([(doc, line) for line in lines], "doc_id long, line_hash binary")
+    for doc, lines in enumerate([(b"a", b"b"), (b"b", b"c"), (b"b",), (b"d", b"a")]):
+        LineRuns(spark, str(tmp_path), fan_in=3).add(batch(doc, *lines))
+    runs = LineRuns(spark, str(tmp_path), fan_in=3)
+    stored = [sorted(bytes(r.line_hash) for run in level for r in run.collect()) for level in runs.levels]
+    assert sorted(sum(stored, [])) == [b"a", b"b", b"c", b"d"]
+    assert sorted(bytes(r.line_hash) for run in runs.known for r in run.collect()) == [b"a", b"b", b"b"]
+    assert {(bytes(r.line_hash), r.last_doc) for r in runs.repeated(2).collect()} == {(b"a", 3), (b"b", 2)}
