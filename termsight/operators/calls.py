@@ -79,3 +79,23 @@ def client_history(calls: DataFrame, key: str = "contact_id") -> DataFrame:
                     (F.col("total") - F.col("own")).alias("previous"),
                     F.when(F.col("last_day").isNull(), "nonexistent").when(F.col("last_y") == "yes", "success")
                     .when(F.col("last_y") == "no", "failure").alias("poutcome")))
+
+
+def call_effort(calls: DataFrame) -> DataFrame:
+    """What each further call to a client brought, and what stopping after it would have saved and lost.
+
+    The latest record of a client in a campaign says how many calls were made
+    and what the last one brought.  It takes no part if either is missing.
+    """
+    last = calls.groupBy("client_id", "campaign_id").agg(
+        F.max_by("campaign", "contacted_at").alias("call_no"), F.max_by(F.col("y") == "yes", "contacted_at").alias("yes"))
+    ended = (last.where("call_no >= 1 and yes is not null")
+             .groupBy("call_no").agg(F.count("*").alias("n"), F.count_if("yes").alias("n_yes")))
+    # One row per number of calls from here on.
+    order = Window.orderBy(F.desc("call_no"))
+    up_to_here, later = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(Window.unboundedPreceding, -1)
+    n_calls = F.sum("n").over(up_to_here)
+    later_calls = F.sum(F.col("n") * F.col("call_no")).over(later) - F.sum("n").over(later) * F.col("call_no")
+    return ended.select("call_no", n_calls.alias("n_calls"), "n_yes", (F.col("n_yes") / n_calls).alias("yes_rate"),
+                        F.coalesce(later_calls, F.lit(0)).alias("calls_saved"),
+                        F.coalesce(F.sum("n_yes").over(later), F.lit(0)).alias("yes_lost"))

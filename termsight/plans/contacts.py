@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsight import schema
-from termsight.operators import calls, dedup, profile, ranking
-from termsight.session import cut_lineage
+from termsight.operators import calls, completion, dedup, profile, ranking, rules
+from termsight.session import cut_lineage, job_dir, write_and_read
 from termsight.sources import tables
 
 
@@ -106,3 +106,19 @@ def clean_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days since, number and outcome of each client's earlier calls in other campaigns, rebuilt from the calls themselves."""
     return calls.client_history(clean_contacts(spark, data_dir))
+
+
+def complete_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned calls with gaps filled from the client's earlier calls and the indicators of the planned time."""
+    return completion.complete_prospects(tables.read_table(spark, data_dir, tables.PROSPECTS), clean_contacts(spark, data_dir))
+
+
+def contact_rule_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Values and broken values per load month and column.
+
+    Every broken value is written to ``<out_dir>/broken`` with its contact_id and column name.
+    """
+    out = out_dir or job_dir(spark, "contact_rule_check")
+    checked = write_and_read(rules.check_contacts(tables.contacts(spark, data_dir)), f"{out}/checked")
+    checked.select("contact_id", "load_month", F.inline("broken")).write.mode("overwrite").parquet(f"{out}/broken")
+    return rules.count_broken(checked)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsight import schema
-from termsight.operators import profile
-from termsight.plans.contacts import distinct_contacts, distinct_contacts_with_campaign
+from termsight.functions import recode
+from termsight.operators import calls, combinations, profile
+from termsight.plans.contacts import clean_contacts, distinct_contacts, distinct_contacts_with_campaign
 from termsight.sources import tables
 
 
@@ -67,3 +68,15 @@ def repeat_client_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum("_contacts").cast("bigint").alias("contacts"),
                  F.sum("_yes").cast("bigint").alias("n_yes"))
             .withColumn("conversion_rate", F.col("n_yes") / F.col("contacts")))
+
+
+def target_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of two or three client attributes, and whether they convert clearly better than their parts."""
+    rows = clean_contacts(spark, data_dir).where("y is not null").withColumn(
+        "age_grp", recode.right_closed_bins("age", schema.AGE_EDGES))
+    return combinations.outstanding_segments(combinations.attribute_segments(rows, combinations.ATTRIBUTES))
+
+
+def call_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each further call to the same client brought, and what stopping earlier would have saved and lost."""
+    return calls.call_effort(clean_contacts(spark, data_dir))
