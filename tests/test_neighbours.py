@@ -102,12 +102,14 @@ def test_scale_and_balance_laws(spark, tiny_dir):
         assert set(syn[f].unique()) <= {0, 1}
 
 
-def test_approximate_search_recall(spark, small_dir):
+@pytest.mark.parametrize("most_centres", [4096, 4])
+def test_approximate_search_recall(spark, small_dir, most_centres):
     test = balance.scaled_rows(spark, small_dir, "test")
     train = balance.scaled_rows(spark, small_dir, "train")
     exact = neighbours.knn_join(test, train, schema.FEATURES, 15).toPandas()
-    # Small cells force a real cell-probing search at this size.
-    approx = neighbours.approx_knn_join(test, train, schema.FEATURES, 15, n_probe=6, cell_rows=256).toPandas()
+    # Small cells force a real cell-probing search at this size, and few centres one with cells in regions.
+    approx = neighbours.approx_knn_join(test, train, schema.FEATURES, 15, n_probe=6, cell_rows=256, most_centres=most_centres,
+                                        region_cells=16).toPandas()
     assert not approx.duplicated(["contact_id", "neighbour_id"]).any()
     assert set(approx.contact_id) == set(exact.contact_id)
     e = exact.groupby("contact_id").neighbour_id.apply(set)
@@ -116,6 +118,17 @@ def test_approximate_search_recall(spark, small_dir):
     assert recall >= 0.9, recall
 
 
+def test_nested_cells_split_piles_of_equal_points(spark):
+    """Made-up points, a third of them in one place; with all cells visited the search is exact."""
+    rng = np.random.default_rng(4)
+    points = np.where(np.arange(900)[:, None] % 3 == 0, 2.0, rng.normal(size=(900, 2)))
+    rows = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(points)] + [(9999, None, 1.0)], "id long, a double, b double")
+    search = dict(features=["a", "b"], k=4, query_key="id", candidate_key="id", exclude_self=True)
+    few = rows.where("id % 50 < 2")
+    found = neighbours.approx_knn_join(few, rows, **search, n_probe=60, cell_rows=32, most_centres=2, region_cells=8)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, neighbours.knn_join(few, rows, **search).collect()))
+
+
 def test_smote_with_approximate_neighbours(spark):
     rng = np.random.default_rng(9)
     rows = [(i, float(x), float(z), 0) for i, (x, z) in enumerate(rng.normal(size=(60, 2)))]
