@@ -1,6 +1,6 @@
 """Write and read WARC archives as Zstandard files: a dictionary frame first, then one frame per record.
 
-Spark's text writer puts the frames on any storage it can reach.  It ends every
+Spark's text writer puts the archives on any storage it can reach.  It ends every
 row with a line separator, so the separator is an empty skippable frame, which
 every Zstandard reader passes over; the files are ordinary ``.warc.zst`` content.
 """
@@ -25,6 +25,7 @@ SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 WINDOW = 1 << 16
+ARCHIVE_BYTES = 1 << 26
 RECORD = ("record_type string, record_id string, target_uri string, refers_to string, payload_bytes long, "
           "payload_digest string, payload binary, problem string")
 
@@ -34,8 +35,11 @@ def digest_of(payload: bytes) -> str:
 
 
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", html: str = "html",
-                   min_revisit_bytes: int = 0, dictionary_samples: int = 1000) -> None:
-    """Write one WARC record per row of ``pages`` to archives in ``folder``, one archive per partition.
+                   min_revisit_bytes: int = 0, dictionary_samples: int = 1000, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write one WARC record per row of ``pages`` to archives in ``folder``.
+
+    An archive holds at most ``archive_bytes`` bytes, or a single larger record,
+    since readers load archives whole.
 
     The payload is the page's text in UTF-8 (null: empty).  Of pages with equal
     payloads of at least ``min_revisit_bytes`` bytes, the one with the largest
@@ -61,16 +65,22 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
-        leading = [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary]
+        leading = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary
+        archive = bytearray(leading)
         for batch in batches:
             ids, urls, targets = (batch.column(name).to_pylist() for name in ("id", "url", "refers_to"))
-            packed = [packer.compress(_record(i or "", u, r, t.encode()))
-                      for i, u, r, t in zip(ids, urls, targets, texts_of(batch, "body"))]
-            yield pa.RecordBatch.from_arrays([pa.array(leading + packed, pa.binary())], names=["frame"])
-            leading = []
-
-    (linked.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string").alias("value"))
-     .write.option("lineSep", EMPTY_FRAME).option("compression", "none").option("maxRecordsPerFile", 0).text(folder))
+            for i, u, r, t in zip(ids, urls, targets, texts_of(batch, "body")):
+                frame = packer.compress(_record(i or "", u, r, t.encode()))
+                if len(archive) > len(leading) and len(archive) + len(frame) + len(EMPTY_FRAME) > archive_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array([archive], pa.binary())], names=["archive"])
+                    archive = bytearray(leading)
+                archive += frame
+        if len(archive) > len(leading):
+            yield pa.RecordBatch.from_arrays([pa.array([archive], pa.binary())], names=["archive"])
+
+    # Each row is a whole archive and gets a file of its own.
+    (linked.mapInArrow(frames, "archive binary").select(F.col("archive").cast("string").alias("value"))
+     .write.option("lineSep", EMPTY_FRAME).option("compression", "none").option("maxRecordsPerFile", 1).text(folder))
 
 
 def _dictionary(samples: list[bytes]) -> bytes:

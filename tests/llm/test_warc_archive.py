@@ -3,6 +3,7 @@ import hashlib
 import struct
 
 import zstandard
+from pyspark.sql import functions as F
 
 from termsight.llm.warc_archive import _record, parse_record, read_archives, records_of, write_archives
 
@@ -26,6 +27,19 @@ def test_pages_are_read_back_with_revisits(spark, tmp_path):
             assert bytes(row.payload) == (b"" if revisit else payload)
 
 
+def test_archives_are_bounded_and_complete(spark, tmp_path):
+    """Made-up pages that hardly compress, one of them larger than an archive may be."""
+    noise = lambda i, n: "".join(hashlib.sha512(f"{i}:{k}".encode()).hexdigest() for k in range(n))
+    rows = [(i, noise(i, 200 if i == 7 else 5)) for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, html string").withColumn("url", F.lit("http://a.org/")).coalesce(2)
+    folder, limit = tmp_path / "archives", 6_000
+    write_archives(pages, str(folder), dictionary_samples=4, archive_bytes=limit)
+    contents = [f.read_bytes() for f in folder.glob("part-*")]
+    assert len(contents) > 4 and all(len(c) <= limit or len(list(records_of(c))) == 1 for c in contents)
+    found = {int(r.record_id): bytes(r.payload).decode() for r in read_archives(spark, str(folder)).where("problem is null").collect()}
+    assert found == dict(rows)
+
+
 def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     write_archives(pages, str(tmp_path / "none"))
