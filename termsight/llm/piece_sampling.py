@@ -10,6 +10,7 @@ own; all different words of a batch are filtered side by side, once each.
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from termsight.llm.arrow_columns import append_columns, texts_of
 SPACE_MARK = "▁"
 #: A lattice takes over a hundred times the memory of its text, so texts are sampled in small slices.
 SLICE_BYTES = 1 << 20
+#: The words of a longer text are filtered in groups of about this many characters.
+GROUP_CHARACTERS = 1 << 20
 SEGMENT = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 
 
@@ -127,11 +130,20 @@ class PieceLattices:
         """One segmentation per text: all piece ids in order, and the number of ids per text."""
         found = [SEGMENT.findall(text) for text in texts]
         per_text = np.array([len(s) for s in found], dtype=np.int64)
+        segments = [s for part in found for s in part]
+        place = np.arange(len(segments)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+        stream = _mixed(np.repeat(np.array(seeds, dtype=np.uint64), per_text) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        group = np.cumsum(np.fromiter(map(len, segments), np.int64, len(segments))) // GROUP_CHARACTERS
+        bounds = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(segments)]
+        ids, sizes = zip(*(self._draw(segments[start:end], stream[start:end]) for start, end in pairwise(bounds)))
+        ends = np.r_[0, np.cumsum(np.concatenate(sizes))][np.r_[0, np.cumsum(per_text)]]
+        return np.concatenate(ids), np.diff(ends)
+
+    def _draw(self, segments: list[str], stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece ids of each segment, drawn with its own random ``stream``, and their number per segment."""
         numbers: dict[str, int] = {}
-        segment = np.array([numbers.setdefault(s, len(numbers)) for part in found for s in part], dtype=np.int64)
+        segment = np.array([numbers.setdefault(s, len(numbers)) for s in segments], dtype=np.int64)
         first, last, pieces, shares = self._filter(list(numbers))
-        place = np.arange(len(segment)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-        stream = _mixed(np.repeat(np.array(seeds, dtype=np.uint64), per_text) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         # In the order of their segments, neighbouring draws look into the same rows.
         active, drawn, step = np.argsort(segment, kind="stable"), [], 0
         stop, position = first[segment[active]], last[segment[active]]
@@ -150,7 +162,7 @@ class PieceLattices:
         ids = np.empty(int(sizes.sum()), dtype=np.int32)
         for back, (at, piece) in enumerate(drawn, start=1):
             ids[ends[at] - back] = piece
-        ids, ends = self._spell_unknown(ids, np.r_[0, ends][np.r_[0, np.cumsum(per_text)]])
+        ids, ends = self._spell_unknown(ids, np.r_[0, ends])
         return ids, np.diff(ends)
 
     def _spell_unknown(self, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

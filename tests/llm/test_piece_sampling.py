@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from termsight.llm import piece_sampling
 from termsight.llm.piece_sampling import PieceLattices, decode_pieces, sample_pieces
 
 
@@ -56,6 +57,16 @@ def test_round_trip_is_lossless_and_reproducible(spark, model_path):
     assert sample_pieces(docs.limit(0), model_path).collect() == []
 
 
+def test_groups_of_words_change_no_draw(model_path, monkeypatch):
+    lattices = PieceLattices(model_path)
+    texts, seeds = ["", " ".join(f"word{i}\U0001f9ff" for i in range(300)), "\n\n", "the end " * 50], [1, 2, 3, 4]
+    ids, sizes = lattices.sample(texts, seeds)
+    for characters in (1, 40, 1000):
+        monkeypatch.setattr(piece_sampling, "GROUP_CHARACTERS", characters)
+        again, again_sizes = lattices.sample(texts, seeds)
+        assert again.tolist() == ids.tolist() and again_sizes.tolist() == sizes.tolist()
+
+
 def test_null_and_empty_arrays_spell_the_empty_text(spark, model_path):
     ids = PieceLattices(model_path).sample(["two words"], [0])[0].tolist()
     encoded = spark.createDataFrame([(1, None), (2, []), (3, ids), (4, None)], "doc_id long, piece_ids array<int>").coalesce(1)
