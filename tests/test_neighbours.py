@@ -118,6 +118,26 @@ def test_approximate_search_recall(spark, small_dir, most_centres):
     assert recall >= 0.9, recall
 
 
+def test_scaled_rows_need_no_synthetic_ones(spark, tmp_path, monkeypatch):
+    rows = spark.range(8).select(F.col("id").alias("contact_id"), F.when(F.col("id") < 2, "test").otherwise("train").alias("split"),
+                                 *[F.rand(1).alias(f) for f in schema.FEATURES], F.lit(0).alias("y"))
+    monkeypatch.setattr(balance, "scaled_table", lambda *_: rows)
+    monkeypatch.setattr(balance, "feature_store_dir", lambda *_: str(tmp_path))
+    monkeypatch.setattr(smote, "smote", lambda *_, **__: pytest.fail("synthetic rows were made"))
+    assert balance.scaled_rows(spark, "", "train").count() == 6 and balance.scaled_rows(spark, "", "test").count() == 2
+
+
+def test_cells_are_fitted_on_a_bounded_sample_and_hold_every_row(spark, monkeypatch):
+    seen, fit = [], cells.fit_centres
+    monkeypatch.setattr(cells, "fit_centres", lambda sample, *rest: seen.append(len(sample)) or fit(sample, *rest))
+    points = spark.range(5000).select(F.col("id").alias("_cid"), F.rand(1).alias("c_a"), F.rand(2).alias("c_b"))
+    centres, placed = neighbours._cluster(points, ["c_a", "c_b"], 5000, 10, 11)
+    assert 0 < seen[0] <= 10 * cells.SAMPLED_PER_CELL
+    found = placed.toPandas()
+    away = ((found[["c_a", "c_b"]].to_numpy()[:, None] - centres) ** 2).sum(axis=2)
+    assert len(found) == 5000 and (away.argmin(axis=1) == found._cell).all()
+
+
 def test_nested_cells_split_piles_of_equal_points(spark):
     """Made-up points, a third of them in one place; with all cells visited the search is exact."""
     rng = np.random.default_rng(4)
