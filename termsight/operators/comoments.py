@@ -32,8 +32,16 @@ def _fold(columns: list[str], shifts: list[float], complete_rows: bool):
         for pdf in batches:
             x = pdf[columns].to_numpy(dtype=np.float64, na_value=np.nan) - shift
             m = ~np.isnan(x)
-            if complete_rows:
-                m = np.repeat(m.all(axis=1, keepdims=True), k, axis=1)
+            if complete_rows:  # all pairs share the same rows, so each column is summed once
+                x = x[m.all(axis=1)]
+                for at, column in ((1, x.sum(axis=0)), (3, (x * x).sum(axis=0))):
+                    acc[at] += column[:, None]
+                    acc[at + 1] += column
+                acc[0] += len(x)
+                acc[5] += x.T @ x
+                low = np.minimum(low, x.min(axis=0, initial=np.inf)[:, None])
+                high = np.maximum(high, x.max(axis=0, initial=-np.inf)[:, None])
+                continue
             mf = m.astype(np.float64)
             x0 = np.where(m, x, 0.0)
             acc[0] += mf.T @ mf

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termsight.operators import histogram, metrics
+from termsight.operators import comoments, histogram, metrics
 from termsight.plans import evaluation, numeric
 from tests.oracle import assert_matches
 
@@ -109,3 +109,12 @@ def test_regression_band_is_as_wide_as_the_standard_error_says(spark, small_dir)
         error = 1.96 * np.sqrt((share ** 2) @ (y - intercept - slope * x) ** 2)
         for width in (part.upper - part.fit, part.fit - part.lower):
             assert (np.abs(width - error) <= 0.3 * error).all(), (xc, yc)
+
+
+def test_sums_over_complete_rows_equal_those_of_the_rows_without_gaps(spark):
+    rows = [(float(i), float(i * i % 7), None if i % 5 == 0 else 1.5 * i) for i in range(40)]
+    frame = lambda kept: spark.createDataFrame(kept, "a double, b double, c double")
+    complete = [r for r in rows if r[2] is not None] + [(0.0, 0.0, 1.5)]  # the same least values in both
+    got, want = (comoments.pairwise_moments(frame(kept), list("abc"), complete_rows=flag)[0].orderBy("i", "j").toPandas()
+                 for kept, flag in ((rows + [(0.0, 0.0, 1.5)], True), (complete, False)))
+    assert np.allclose(got, want)
