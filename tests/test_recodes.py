@@ -94,6 +94,17 @@ def test_split_sizes_and_population_scaling(spark):
     assert out[:4] == pytest.approx([-1.224745, 0.0, 1.224745, 2.449490], abs=1e-6) and out[4] is None
 
 
+def test_split_leaves_rows_in_place_and_counts_equal_keys_exactly(spark):
+    df = spark.range(500).withColumnRenamed("id", "contact_id")
+    split = ranking.train_test_split(df, "contact_id", 0.2, 11)
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    ranked = ranking.hash_rank(df, "contact_id", 11, "split", 500).where("rank < 100")
+    assert sorted(r[0] for r in split.where("split = 'test'").select("contact_id").collect()) == sorted(r.contact_id for r in ranked.collect())
+    for keys in ([7] * 10, [None] * 3 + [1, 2]):
+        rows = spark.createDataFrame([(k,) for k in keys], "contact_id long")
+        assert ranking.train_test_split(rows, "contact_id", 0.2, 11).where("split = 'test'").count() == len(keys) // 5
+
+
 def test_class_weights_example(spark):
     from termsight.plans.features import class_weights
     df = spark.createDataFrame([(0,)] * 24 + [(1,)] * 6, "y int")
