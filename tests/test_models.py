@@ -108,3 +108,12 @@ def test_boosted_trees_rank_test_rows(spark, small_dir):
     scored = models.boosted_trees(spark, small_dir)
     truth = prepared_table(spark, small_dir).select("contact_id", F.col("y").alias("label"))
     assert metrics.roc_auc(scored.join(truth, "contact_id")).first()[0] >= 0.65
+
+
+def test_fits_deal_out_many_training_rows(spark, monkeypatch):
+    rows = spark.range(100).select(F.col("id").alias("contact_id"), F.lit("train").alias("split")).coalesce(1)
+    monkeypatch.setattr(models, "prepared_table", lambda *_: rows)
+    assert models.training_rows(spark, "").rdd.getNumPartitions() == 1
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 10)
+    dealt = models.training_rows(spark, "")
+    assert dealt.rdd.getNumPartitions() == 10 and dealt.count() == 100
