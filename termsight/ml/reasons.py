@@ -14,24 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termsight.ml.trees import packed_trees
 from termsight.session import ship_package
 
 
-def packed_trees(nodes: DataFrame) -> dict[str, np.ndarray]:
-    """The nodes of all trees in flat arrays; children are positions in these arrays and ``roots`` starts each tree.
-
-    ``nodes`` is the table of ``model_store.forest_nodes``.  It is as large as
-    the model, which every worker holds to score rows anyway.
-    """
-    table = nodes.orderBy("tree", "node").toArrow()
-    column = {name: table.column(name).to_numpy() for name in table.column_names}
-    roots = np.flatnonzero(column["node"] == 0)
-    # Node numbers run from 0 without gaps within each tree.
-    start = np.repeat(roots, np.diff(np.append(roots, len(table))))
-    return {"roots": roots, "left": column["left"] + start, "right": column["right"] + start, "feature": column["feature"],
-            "threshold": column["threshold"], "share": column["share"]}
-
-
 def feature_credits(trees: dict[str, np.ndarray], values: np.ndarray) -> np.ndarray:
     """Mean credit per row and feature over all trees; a missing value (NaN) goes right, as in scoring."""
     total = np.zeros(values.shape)

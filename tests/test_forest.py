@@ -1,5 +1,7 @@
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from termsight import schema
@@ -32,6 +34,21 @@ def test_forest_keeps_its_laws_however_it_is_dealt_out(rows, monkeypatch, most):
     assert np.array_equal(again, scored.set_index("id").score.sort_index())
 
 
+def test_scores_and_importances_are_those_of_the_mllib_model(rows, tmp_path):
+    """Neither needs that model, which holds every node in each task; one row in ten lacks the feature that decides."""
+    first = schema.FEATURES[0]
+    gaps = rows.withColumn(first, F.when(F.col("id") % 10 > 0, F.col(first)))
+    fitted(rows).write().save(f"{tmp_path}/saved")
+    stored = classifiers.load_family("random_forest", f"{tmp_path}/saved")
+    found, importances = classifiers.score(stored, gaps, "id", carry=["y"]).toPandas(), dict(classifiers.importances(stored))
+    assert stored.stages[-1]._model is None
+    plain = PipelineModel.load(f"{tmp_path}/saved")
+    assert isinstance(plain.stages[-1], RandomForestClassificationModel)
+    wanted = classifiers.score(plain, gaps, "id", carry=["y"]).toPandas()
+    assert found.sort_values("id", ignore_index=True).equals(wanted.sort_values("id", ignore_index=True))
+    assert importances == pytest.approx(dict(classifiers.importances(plain)))
+
+
 def test_subtrees_split_every_node_as_far_as_their_leaves_allow():
     rng = np.random.default_rng(3)
     bins, y = rng.integers(0, 8, (4000, 3)), rng.integers(0, 2, 4000)
