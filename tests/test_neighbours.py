@@ -66,6 +66,21 @@ def test_clustered_points_skip_most_cells():
     assert visited < 0.3 * (block + splits).max()
 
 
+def test_search_in_many_dimensions_visits_few_blocks(spark, monkeypatch):
+    """Made-up rows of eight flags and a number; nearly all neighbours share the flags."""
+    visits, visit = [], neighbours._visit
+    monkeypatch.setattr(neighbours, "_visit", lambda queries, *rest: visits.append(queries.count()) or visit(queries, *rest))
+    rng = np.random.default_rng(2)
+    points = np.hstack([rng.integers(0, 2, (6000, 8)), rng.normal(size=(6000, 1))])
+    names = list("abcdefghi")
+    rows = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "id long, " + ", ".join(f"{n} double" for n in names))
+    found = neighbours.knn_join(rows.where("id % 20 = 0"), rows, names, 5, "id", "id", "nb", block_rows=200).toPandas()
+    assert visits[0] == 300 and visits[1] < 3 * 300
+    for i in range(0, 6000, 600):
+        away = np.round(np.sqrt(((points - points[i]) ** 2).sum(axis=1)), neighbours.TIE_DECIMALS)
+        assert list(found[found.id == i].sort_values("rank").nb) == list(np.lexsort((np.arange(6000), away))[:5])
+
+
 def test_self_join_excludes_self(spark):
     rng = np.random.default_rng(7)
     p = rng.normal(size=(40, 2))
