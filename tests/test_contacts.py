@@ -1,5 +1,6 @@
 import pytest
 
+from termsight.operators import dedup
 from termsight.plans import contacts, segments
 from tests.oracle import assert_matches
 
@@ -62,3 +63,12 @@ def test_eda_report_sections(spark, tiny_dir):
     assert sections["column_profile"] == 26 and sections["duplicate_summary"] == 1
     assert sections["correlation_matrix"] == 121 and sections["pairwise_regression"] == 3
     assert sections["sentinel_histograms"] == 40 and sections["log_duration_histogram"] == 10
+
+
+def test_summary_tells_contacts_apart_by_short_keys(spark):
+    """Made-up contacts; the same value in another attribute, beside a null, makes another contact."""
+    rows = spark.createDataFrame([(1, "yes", None), (2, None, "yes"), (3, None, "yes"), (3, "yes", ""), (4, None, None)], "id long, a string, b string")
+    summary = dedup.duplicate_summary(rows, "id", ["a", "b"])
+    assert tuple(summary.first()) == (5, 4, 1, 1)
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [a#" in line]
